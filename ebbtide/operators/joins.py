@@ -1,0 +1,21 @@
+"""Join helpers that only broadcast a side of checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a small side may have to be broadcast.  A watch
+# list of a few thousand names is a few hundred KB; beyond this bound the
+# join falls back to a shuffled join planned by Spark.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has no more than `max_rows` rows (reads at most max+1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `df` for broadcast only after checking its row count."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
