@@ -43,8 +43,10 @@ def bronze(
     archive = table(spark, data_dir, "archive_events")
     if dedup:
         archive = ev.dedup_by_id(archive)
-    names = listed(spark, data_dir) if keep_duplicates else watched(spark, data_dir)
-    return ev.to_bronze(archive, names, keep_duplicates=keep_duplicates)
+    # A semi-join keeps each event once however often a name is listed, so
+    # the listed lines need no de-duplication (and no shuffle) before the
+    # broadcast; the inner join of `keep_duplicates` repeats per line.
+    return ev.to_bronze(archive, listed(spark, data_dir), keep_duplicates=keep_duplicates)
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
