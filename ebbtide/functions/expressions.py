@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbtide.functions.schemas import COUNTED_TYPES, ENVELOPE, SCORE_WEIGHTS
+from ebbtide.functions.schemas import (
+    CORRUPT_RECORD,
+    COUNTED_TYPES,
+    ENVELOPE_CHECKED,
+    SCORE_WEIGHTS,
+)
 
 # An ISO-8601 date-time with an optional fraction of up to six digits and a
 # `Z` or `+hh:mm` / `-hh:mm` zone.  Anything else is unreadable.
@@ -92,18 +97,32 @@ def momentum_delta() -> Column:
     )
 
 
-def is_json_object(text: str | Column) -> Column:
+def is_json_object(text: str | Column, decoded: Column | None = None) -> Column:
     """True when the text is exactly one JSON object.
 
     Truncated or invalid JSON, empty text, `null`, arrays, bare values and
-    text that starts with a byte-order mark are all false.
+    text that starts with a byte-order mark are all false.  Given the
+    `decode_event` result of the same text, a cleanly parsed text that opens
+    with `{` is accepted without parsing it again; only the rare suspect
+    texts are re-checked.
     """
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    t = _col(text)
+    full_check = F.coalesce(F.json_object_keys(t).isNotNull(), F.lit(False))
+    if decoded is None:
+        return full_check
+    clean = decoded[CORRUPT_RECORD].isNull() & t.rlike(r"^\s*\{")
+    return F.when(clean, F.lit(True)).otherwise(full_check)
 
 
 def decode_event(text: str | Column) -> Column:
-    """Parse event JSON text with the fixed envelope (no inference)."""
-    return F.from_json(_col(text), ENVELOPE)
+    """Parse event JSON text with the fixed envelope (no inference).
+
+    The struct also carries `_corrupt_record`, the text of a record that
+    could not be read whole.
+    """
+    return F.from_json(
+        _col(text), ENVELOPE_CHECKED, {"columnNameOfCorruptRecord": CORRUPT_RECORD}
+    )
 
 
 def iso_text(ts: str | Column) -> Column:

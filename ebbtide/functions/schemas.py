@@ -42,6 +42,12 @@ ENVELOPE = T.StructType(
     ]
 )
 
+# The envelope plus the text of records the parser could not read whole.
+CORRUPT_RECORD = "_corrupt_record"
+ENVELOPE_CHECKED = T.StructType(
+    list(ENVELOPE.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())]
+)
+
 # Archived events as stored after the envelope has been applied once.
 ARCHIVE_EVENTS = T.StructType(
     [

@@ -63,12 +63,16 @@ def to_bronze(
     names: DataFrame,
     keep_duplicates: bool = False,
     types: list[str] | None = None,
+    keep_id: bool = False,
 ) -> DataFrame:
-    """Archive events -> bronze rows (no dedup: repeated rows stay)."""
+    """Archive events -> bronze rows (no dedup: repeated rows stay).
+
+    `keep_id=True` also keeps the event `id`, for a later dedup.
+    """
     flat = flatten_events(filter_event_types(events, types))
     kept = restrict_to(flat, names, keep_duplicates)
     timed = with_event_times(kept)
-    return timed.select(*BRONZE_COLUMNS)
+    return timed.select(*(["id"] if keep_id else []), *BRONZE_COLUMNS)
 
 
 def dedup_by_id(events: DataFrame) -> DataFrame:

@@ -36,11 +36,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     NULL when the value is not one JSON object.
     """
     text = F.col("value").cast("string")
-    with_text = messages.withColumn("text", text)
-    ev = X.decode_event("text")
-    obj = X.is_json_object("text")
+    with_text = messages.withColumn("text", text).withColumn("ev", X.decode_event("text"))
+    ev = F.col("ev")
+    obj = X.is_json_object("text", ev)
     return with_text.select(
-        *[c for c in messages.columns if c != "value"],
+        *[c for c in messages.columns if c not in ("value", "ev")],
         "text",
         obj.alias("is_object"),
         F.when(obj, ev["id"]).alias("id_text"),

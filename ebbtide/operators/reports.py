@@ -65,19 +65,25 @@ def live_feed(live: DataFrame, n: int = 50) -> DataFrame:
 def coverage(live: DataFrame, gold: DataFrame, watched: DataFrame) -> DataFrame:
     """One row: live events, gold rows, repositories with history, listed names.
 
-    The four figures are computed as labelled partial rows and folded by
-    one global aggregate over four rows, so no join of single-row frames is
-    needed.
+    Each input is aggregated once; the labelled partial rows are folded by
+    one global aggregate over a handful of rows, so no join of single-row
+    frames is needed.
     """
+    gold_parts = gold.agg(
+        F.count(F.lit(1)).alias("gold_rows"),
+        F.count_distinct("repo_name").alias("repos_with_history"),
+    ).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("gold_rows").alias("k"), F.col("gold_rows").alias("v")),
+                F.struct(F.lit("repos_with_history").alias("k"), F.col("repos_with_history").alias("v")),
+            )
+        ).alias("p")
+    ).select("p.k", "p.v")
     parts = (
         live.agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("live_events").alias("k"), "v")
-        .unionByName(gold.agg(F.count(F.lit(1)).alias("v")).select(F.lit("gold_rows").alias("k"), "v"))
-        .unionByName(
-            gold.agg(F.count_distinct("repo_name").alias("v")).select(
-                F.lit("repos_with_history").alias("k"), "v"
-            )
-        )
+        .unionByName(gold_parts)
         .unionByName(
             watched.agg(F.count_distinct("repo_name").alias("v")).select(
                 F.lit("listed_repos").alias("k"), "v"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.schemas import COUNT_COLUMNS
 from ebbtide.operators import events as ev
 from ebbtide.operators import features as feat
 from ebbtide.operators import quality as qa
@@ -221,19 +222,30 @@ UNION ALL SELECT 'gold', CAST(count(*) AS BIGINT) FROM gold""",
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the watchlist, bronze and gold layers."""
-    listed = inp.listed(spark, data_dir)
-    bronze = inp.bronze(spark, data_dir)
-    gold = feat.weekly_counts(bronze)
-
-    def count_of(df: DataFrame, layer: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(layer).alias("layer"), "n_rows"
-        )
+    """Row counts of the watchlist, bronze and gold layers.
 
-    return count_of(listed, "allowlist").unionByName(count_of(bronze, "bronze")).unionByName(
-        count_of(gold, "gold")
+    Bronze rows are the sum of the seven weekly counts, so bronze and gold
+    are both counted from one scan of the archive.
+    """
+    listed = inp.listed(spark, data_dir)
+    counts = feat.weekly_counts(inp.bronze(spark, data_dir))
+    bronze_rows = sum((F.col(c) for c in COUNT_COLUMNS[1:]), F.col(COUNT_COLUMNS[0]))
+    totals = counts.agg(
+        F.coalesce(F.sum(bronze_rows), F.lit(0)).cast("bigint").alias("bronze"),
+        F.count(F.lit(1)).alias("gold"),
+    )
+    layers = totals.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("bronze").alias("layer"), F.col("bronze").alias("n_rows")),
+                F.struct(F.lit("gold").alias("layer"), F.col("gold").alias("n_rows")),
+            )
+        ).alias("l")
+    ).select("l.layer", "l.n_rows")
+    allowlist = listed.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit("allowlist").alias("layer"), "n_rows"
     )
+    return allowlist.unionByName(layers)
 
 
 # --- archive lines -------------------------------------------------------------

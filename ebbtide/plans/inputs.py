@@ -41,12 +41,17 @@ def bronze(
     spark: SparkSession, data_dir: str, keep_duplicates: bool = False, dedup: bool = False
 ) -> DataFrame:
     archive = table(spark, data_dir, "archive_events")
-    if dedup:
-        archive = ev.dedup_by_id(archive)
     # A semi-join keeps each event once however often a name is listed, so
     # the listed lines need no de-duplication (and no shuffle) before the
     # broadcast; the inner join of `keep_duplicates` repeats per line.
-    return ev.to_bronze(archive, listed(spark, data_dir), keep_duplicates=keep_duplicates)
+    if not dedup:
+        return ev.to_bronze(archive, listed(spark, data_dir), keep_duplicates=keep_duplicates)
+    # Rows sharing an id are copies, so filtering before removing repeats
+    # gives the same rows while only bronze candidates (and only the columns
+    # later steps use) reach the dedup shuffle.
+    return ev.to_bronze(archive, listed(spark, data_dir), keep_duplicates, keep_id=True).transform(
+        ev.dedup_by_id
+    ).drop("id")
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,13 +37,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds `is_object` and the flattened event fields; `payload` keeps the
     payload member's JSON text and a JSON number `id` becomes its digits.
     """
-    ev = X.decode_event("line")
-    return lines.select(
+    decoded = lines.withColumn("ev", X.decode_event("line"))
+    return decoded.select(
         "file_name",
         "line_no",
         "line",
-        X.is_json_object("line").alias("is_object"),
-        ev.alias("ev"),
+        X.is_json_object("line", F.col("ev")).alias("is_object"),
+        "ev",
     )
 
 
@@ -68,4 +68,5 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     Together with `scan_lines` this partitions the input by
     (file_name, line_no).
     """
-    return lines.filter(~X.is_json_object("line")).select("file_name", "line_no", "line")
+    parsed = parse_lines(lines)
+    return parsed.filter(~F.col("is_object")).select("file_name", "line_no", "line")

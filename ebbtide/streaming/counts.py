@@ -3,7 +3,7 @@
 `start_hourly_counts` counts each event id once: it reads the first-sighting
 table written by the ingest stream (which already keeps only the first valid
 message of each id) as a second stream and keeps running counts per
-repository and hour in state.  There is no watermark, so late events still
+repository and hour in state, logging changed totals per trigger.  There is no watermark, so late events still
 update their hour.  `start_recent_activity` is the sliding-window indicator
 on event time, which does use a lateness bound.
 """
@@ -50,27 +50,22 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Keep hourly counts over the first-sighting table as it grows.
 
-    The aggregation runs in complete mode; each trigger replaces the counts
-    table with the current totals, so a retried trigger rewrites the same
-    result and the state checkpoint prevents double counting.
+    The aggregation runs in update mode: each trigger appends only the
+    hours whose totals changed to a batch-partitioned log, and
+    `read_hourly_counts` keeps the newest total per hour.  State holds one
+    running count per repository and hour; a retried trigger rewrites its
+    own log partition, so nothing is double counted.
     """
     schema = T.StructType(list(LIVE_TABLE.fields) + [T.StructField(log.BATCH_COLUMN, T.StringType())])
     firsts = (
         spark.readStream.schema(schema).option("basePath", firsts_path).parquet(firsts_path)
     )
+    return start_update_log(hourly_counts(firsts), counts_path, checkpoint, available_now)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
 
-    writer = (
-        hourly_counts(firsts)
-        .writeStream.outputMode("complete")
-        .foreachBatch(replace)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The current total of every repository and hour."""
+    return latest_rows(spark, counts_path, HOURLY, ["repo_name", "hour_start"])
 
 
 def recent_activity_stream(
@@ -104,10 +99,10 @@ def recent_activity_stream(
     )
 
 
-def start_window_log(
+def start_update_log(
     updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each trigger's updated window rows to a batch-partitioned log."""
+    """Append each trigger's updated aggregate rows to a batch-partitioned log."""
     spark = updates.sparkSession
     token = log.run_token(spark, checkpoint)
 
@@ -124,10 +119,11 @@ def start_window_log(
     return writer.start()
 
 
-def latest_window_rows(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """The newest version of each (window, repository) row in a window log."""
+def latest_rows(
+    spark: SparkSession, table_path: str, schema: T.StructType, keys: list[str]
+) -> DataFrame:
+    """The newest version of each keyed row in an update log."""
     rows = log.read_table(spark, table_path, schema)
-    keys = ["window_start", "window_end", "repo_name"]
     rest = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max(F.struct(F.col(log.BATCH_COLUMN), *rest)).alias("m")
     return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"m.{c}") for c in rest])
