@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # join falls back to a shuffled join planned by Spark.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Outcomes of size checks already made in this process, by the semantic
+# hash of the checked plan and the bound, so one small table read by many
+# queries is counted once.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when `df` has no more than `max_rows` rows (reads at most max+1)."""
@@ -18,4 +23,7 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark `df` for broadcast only after checking its row count."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = has_at_most(df, max_rows)
+    return F.broadcast(df) if _checked[key] else df
