@@ -299,3 +299,78 @@ def live_archive_reconciliation(
         F.count_if(F.col("a") & F.col("l")).alias("both"),
     )
 
+
+
+def actor_concentration(bronze: DataFrame) -> DataFrame:
+    """Per repository and week: events, actors, and the busiest actor's share.
+
+    A high share flags activity driven by one account, such as a bot.  The
+    per-actor counts are aggregated first (partially, map side), then
+    reduced per week; the busiest actor is the one with most events, ties
+    broken by the smallest login.  Events without an actor login count in
+    `n_events` but never as the busiest actor.
+    """
+    weekly = bronze.withColumn("week_start", X.week_start("event_ts"))
+    per_actor = weekly.groupBy("repo_name", "week_start", "actor_login").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # The smallest (-count, login) is the busiest actor, smallest login first.
+    busiest = F.min(
+        F.when(
+            F.col("actor_login").isNotNull(),
+            F.struct((-F.col("n")).alias("neg_n"), F.col("actor_login")),
+        )
+    )
+    return per_actor.groupBy("repo_name", "week_start").agg(
+        F.sum("n").cast("bigint").alias("n_events"),
+        F.count("actor_login").alias("n_actors"),
+        busiest.alias("top"),
+    ).select(
+        "repo_name",
+        "week_start",
+        "n_events",
+        "n_actors",
+        F.col("top.actor_login").alias("top_actor"),
+        F.coalesce(-F.col("top.neg_n"), F.lit(0)).cast("bigint").alias("top_actor_events"),
+        (F.coalesce(-F.col("top.neg_n"), F.lit(0)) / F.col("n_events")).alias("top_actor_share"),
+    )
+
+
+def decline_streaks(dense: DataFrame) -> DataFrame:
+    """Per repository: the longest and the current run of negative-momentum weeks.
+
+    Dense weeks are consecutive, so a run is a gaps-and-islands problem: the
+    difference between a week's position in the repository and its position
+    among the repository's declining weeks is constant within a run.  The
+    current run is the one ending at the repository's last dense week.
+    """
+    w_all = Window.partitionBy("repo_name").orderBy("week_start")
+    declining = F.col("momentum_delta") < 0
+    marked = dense.select(
+        "repo_name",
+        "week_start",
+        declining.alias("down"),
+        F.row_number().over(w_all).alias("pos"),
+        F.max("week_start").over(Window.partitionBy("repo_name")).alias("last_week"),
+    )
+    w_down = Window.partitionBy("repo_name", "down").orderBy("week_start")
+    runs = (
+        marked.filter("down")
+        .withColumn("island", F.col("pos") - F.row_number().over(w_down))
+        .groupBy("repo_name", "island")
+        .agg(
+            F.count(F.lit(1)).alias("length"),
+            F.max("week_start").alias("run_end"),
+            F.max("last_week").alias("last_week"),
+        )
+    )
+    per_repo = runs.groupBy("repo_name").agg(
+        F.max("length").cast("bigint").alias("longest_streak"),
+        F.max(F.when(F.col("run_end") == F.col("last_week"), F.col("length"))).alias("current"),
+    )
+    repos = dense.select("repo_name").distinct()
+    return repos.join(per_repo, "repo_name", "left").select(
+        "repo_name",
+        F.coalesce("longest_streak", F.lit(0)).cast("bigint").alias("longest_streak"),
+        F.coalesce("current", F.lit(0)).cast("bigint").alias("current_streak"),
+    )

@@ -287,3 +287,65 @@ def live_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return rep.live_archive_reconciliation(
         inp.table(spark, data_dir, "stored_events"), ids, watched
     )
+
+
+ACTOR_CONCENTRATION_SQL = with_ctes(
+    _BRONZE_CTES
+    + [
+        """per_actor AS (
+  SELECT repo_name, date_trunc('week', event_ts) AS week_start, actor_login, count(*) AS n
+  FROM bronze GROUP BY ALL
+)""",
+        """ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY repo_name, week_start
+                               ORDER BY (actor_login IS NULL), n DESC, actor_login) AS rk
+  FROM per_actor
+)""",
+    ],
+    """SELECT repo_name, week_start, CAST(sum(n) AS BIGINT) AS n_events,
+  CAST(count(actor_login) AS BIGINT) AS n_actors,
+  max(CASE WHEN rk = 1 AND actor_login IS NOT NULL THEN actor_login END) AS top_actor,
+  CAST(coalesce(max(CASE WHEN rk = 1 AND actor_login IS NOT NULL THEN n END), 0) AS BIGINT)
+    AS top_actor_events,
+  coalesce(max(CASE WHEN rk = 1 AND actor_login IS NOT NULL THEN n END), 0) / sum(n)
+    AS top_actor_share
+FROM ranked GROUP BY repo_name, week_start""",
+)
+
+
+def actor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository and week, the busiest actor's share of bronze events."""
+    return rep.actor_concentration(inp.bronze(spark, data_dir))
+
+
+DECLINE_STREAKS_SQL = with_ctes(
+    _DENSE_CTES
+    + [
+        """marked AS (
+  SELECT repo_name, week_start, momentum_delta < 0 AS down,
+    row_number() OVER (PARTITION BY repo_name ORDER BY week_start) AS pos,
+    max(week_start) OVER (PARTITION BY repo_name) AS last_week
+  FROM dense
+)""",
+        """islands AS (
+  SELECT repo_name, week_start, last_week,
+    pos - row_number() OVER (PARTITION BY repo_name ORDER BY week_start) AS island
+  FROM marked WHERE down
+)""",
+        """runs AS (
+  SELECT repo_name, island, count(*) AS length, max(week_start) AS run_end,
+    max(last_week) AS last_week
+  FROM islands GROUP BY repo_name, island
+)""",
+    ],
+    """SELECT d.repo_name, CAST(coalesce(max(r.length), 0) AS BIGINT) AS longest_streak,
+  CAST(coalesce(max(CASE WHEN r.run_end = r.last_week THEN r.length END), 0) AS BIGINT)
+    AS current_streak
+FROM (SELECT DISTINCT repo_name FROM dense) d LEFT JOIN runs r USING (repo_name)
+GROUP BY d.repo_name""",
+)
+
+
+def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, the longest and current runs of declining calendar weeks."""
+    return rep.decline_streaks(inp.dense(spark, data_dir))
