@@ -111,8 +111,7 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> Data
     filled = rows.fillna(0.0, subset=["push_count_4wk_avg", "star_count_4wk_avg"])
     scored = model.transform(filled)
     risk = vector_to_array("probability")[1]
-    keep = [c for c in rows.columns]
-    return scored.select(*keep, risk.alias("risk")).withColumn(
+    return scored.select(*rows.columns, risk.alias("risk")).withColumn(
         "prediction", (F.col("risk") >= threshold).cast("int")
     )
 

@@ -84,7 +84,8 @@ def relay_batch(
                 )
                 new = firsts.join(seen.select("id"), "id", "left_anti")
             new = new.persist()
-            log.write_partition(new.select("id", "first_polled_at"), seen_path, key)
+            seen_rows = new.select("id", "first_polled_at").sortWithinPartitions("id")
+            log.write_partition(seen_rows, seen_path, key)
             published = rl.publishable(new, watched)
             messages = to_messages(published, batch_id)
             log.write_partition(messages, topic_path, key)
