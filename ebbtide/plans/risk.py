@@ -33,9 +33,16 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.label_abandonment(inp.dense(spark, data_dir))
 
 
+# Training rows per partition: boosting runs several jobs per tree level,
+# so partitions are sized to the data rather than to the shuffle setting.
+ROWS_PER_PARTITION = 200_000
+
+
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
-    return rk.training_rows(_labelled(spark, data_dir)).checkpoint(eager=True)
+    rows = rk.training_rows(_labelled(spark, data_dir)).checkpoint(eager=True)
+    n = rows.count()
+    return rows.coalesce(max(1, -(-n // ROWS_PER_PARTITION)))
 
 
 ABANDONMENT_LABELS_SQL = with_ctes(
