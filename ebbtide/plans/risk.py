@@ -186,7 +186,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = rk.risk_pipeline()
     gbt = pipeline.getStages()[-1]
     grid = (
-        ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [20, 40]).build()
+        ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.maxIter, [10, 20]).build()
     )
     evaluator = MulticlassClassificationEvaluator(
         labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0, beta=2.0
@@ -197,7 +197,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
         evaluator=evaluator,
         foldCol="fold",
         numFolds=rk.N_FOLDS,
-        parallelism=2,
+        parallelism=4,
         seed=7,
     )
     fitted = cv.fit(rows)

@@ -61,3 +61,20 @@ def test_top_k_is_take_ordered(spark, sf001):
 def test_bronze_read_prunes_type_partitions(spark, sf001):
     text = _formatted(batch.bronze_by_type(spark, sf001))
     assert re.search(r"PartitionFilters: \[type#\d+ IN \(PushEvent,PullRequestEvent\)\]", text)
+
+
+@pytest.mark.parametrize(
+    "fn,function",
+    [
+        (batch.weekly_features, "partial_count"),
+        (batch.archive_dedup, "partial_first"),
+        (batch.archive_repeats, "partial_count"),
+        (live.new_rows, "partial_min"),
+        (live.duplicate_deliveries, "partial_min"),
+        (relay.stream_dedup, "partial_min"),
+        (reports.weekly_contributors, "partial_count"),
+    ],
+)
+def test_hot_keys_are_partially_aggregated_before_the_shuffle(spark, sf001, fn, function):
+    text = _plan(fn(spark, sf001))
+    assert function in text
