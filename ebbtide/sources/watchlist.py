@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
@@ -18,20 +18,15 @@ def read_watchlist(spark: SparkSession, path: str, fmt: str = "text") -> DataFra
     if fmt == "parquet":
         return spark.read.schema(WATCHLIST).parquet(path)
     text = spark.read.option("lineSep", "\n").text(path)
+    # The list is a small curated file, so numbering its lines in one
+    # ordered pass is bounded by the file, not by the event data.
+    in_file_order = Window.orderBy(F.monotonically_increasing_id())
     return text.select(
-        F.row_number().over(_file_order()).cast("int").alias("line_no"),
+        F.row_number().over(in_file_order).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
 
 
-def _file_order():
-    from pyspark.sql import Window
-
-    # The list is a small curated file, so numbering its lines in one
-    # ordered pass is bounded by the file, not by the event data.
-    return Window.orderBy(F.monotonically_increasing_id())
-
-
 def listed_names(lines: DataFrame) -> DataFrame:
     """One cleaned name per non-blank line, repeats kept: `(line_no, repo_name)`."""
     return (
