@@ -6,8 +6,9 @@ code generation and work the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbtide.functions.schemas import (
     CORRUPT_RECORD,
@@ -114,15 +115,27 @@ def is_json_object(text: str | Column, decoded: Column | None = None) -> Column:
     return F.when(clean, F.lit(True)).otherwise(full_check)
 
 
-def decode_event(text: str | Column) -> Column:
+def decode_event(text: str | Column, schema: StructType = ENVELOPE_CHECKED) -> Column:
     """Parse event JSON text with the fixed envelope (no inference).
 
     The struct also carries `_corrupt_record`, the text of a record that
-    could not be read whole.
+    could not be read whole.  A narrower `schema` skips members not needed.
     """
-    return F.from_json(
-        _col(text), ENVELOPE_CHECKED, {"columnNameOfCorruptRecord": CORRUPT_RECORD}
-    )
+    return F.from_json(_col(text), schema, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
+
+
+def with_decoded(
+    df: DataFrame, text_col: str, out_col: str = "ev", schema: StructType = ENVELOPE_CHECKED
+) -> DataFrame:
+    """Add `decode_event(text_col)` as `out_col`, parsed exactly once per row.
+
+    The struct is produced by a one-element `explode`, which Catalyst cannot
+    push predicates through.  Without it, a filter on decoded fields (such as
+    "is a valid event") is pushed below the projection with the parse
+    inlined, and every record is parsed once for the filter and again for
+    the output.
+    """
+    return df.withColumn(out_col, F.explode(F.array(decode_event(text_col, schema))))
 
 
 def iso_text(ts: str | Column) -> Column:

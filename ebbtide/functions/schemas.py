@@ -48,6 +48,16 @@ ENVELOPE_CHECKED = T.StructType(
     list(ENVELOPE.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())]
 )
 
+# The members the live path reads (no payload or actor), so the parser does
+# not re-serialise large payload objects it would throw away.
+ENVELOPE_KEYS_CHECKED = T.StructType(
+    [
+        f
+        for f in ENVELOPE_CHECKED.fields
+        if f.name in ("id", "type", "repo", "created_at", CORRUPT_RECORD)
+    ]
+)
+
 # Archived events as stored after the envelope has been applied once.
 ARCHIVE_EVENTS = T.StructType(
     [

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
-from ebbtide.functions.schemas import LIVE_TABLE
+from ebbtide.functions.schemas import ENVELOPE_KEYS_CHECKED, LIVE_TABLE
 
 ORDER_COLUMNS = ["msg_ts", "msg_partition", "msg_offset"]
 LIVE_COLUMNS = [f.name for f in LIVE_TABLE.fields]
@@ -36,7 +36,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     NULL when the value is not one JSON object.
     """
     text = F.col("value").cast("string")
-    with_text = messages.withColumn("text", text).withColumn("ev", X.decode_event("text"))
+    with_text = X.with_decoded(
+        messages.withColumn("text", text), "text", schema=ENVELOPE_KEYS_CHECKED
+    )
     ev = F.col("ev")
     obj = X.is_json_object("text", ev)
     return with_text.select(

@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds `is_object` and the flattened event fields; `payload` keeps the
     payload member's JSON text and a JSON number `id` becomes its digits.
     """
-    decoded = lines.withColumn("ev", X.decode_event("line"))
+    decoded = X.with_decoded(lines, "line")
     return decoded.select(
         "file_name",
         "line_no",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
+from ebbtide.functions.schemas import ENVELOPE_KEYS_CHECKED
 
 
 def expand_pages(pages: DataFrame) -> DataFrame:
@@ -22,8 +23,9 @@ def expand_pages(pages: DataFrame) -> DataFrame:
         "polled_at",
         F.posexplode(elements).alias("position", "value"),
     )
-    ev = X.decode_event("value")
-    return exploded.select(
+    decoded = X.with_decoded(exploded, "value", schema=ENVELOPE_KEYS_CHECKED)
+    ev = F.col("ev")
+    return decoded.select(
         "repo_name",
         "polled_at",
         F.col("position").cast("int").alias("position"),
