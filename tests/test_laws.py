@@ -11,12 +11,15 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ebbtide.functions.schemas import COUNTED_TYPES
 from ebbtide.plans import batch, inputs, live, risk
+from ebbtide.plans.sql_fragments import DENSE_CTES, GOLD_CTES, LABELLED_CTE, with_ctes
 from ebbtide.sources import stream as st
 from ebbtide.streaming import counts as sc
+from tests.compare import duck
 
 
 def test_encode_events_round_trip(spark, sf001):
@@ -142,3 +145,30 @@ def test_hyperparameter_search_reports_one_best(spark, sf0001):
     assert best.mean_f2 == max(r.mean_f2 for r in out)
     assert all(0.0 <= r.mean_f2 <= 1.0 for r in out)
 
+
+
+def test_training_rows_match_labelled_dense_rows_and_split(spark, sf001):
+    con = duck(sf001)
+    labelled = con.sql(
+        with_ctes(GOLD_CTES[:4] + DENSE_CTES + [LABELLED_CTE], "SELECT * FROM labelled")
+    ).df()
+    assert len(labelled) == len(con.sql(risk.ABANDONMENT_LABELS_SQL).df())
+    split = {r.repo_name: (r.is_test, r.fold) for r in risk.fold_assignment(spark, sf001).collect()}
+    rows = {(r.repo_name, r.week_start): r for r in risk.training_rows(spark, sf001).collect()}
+    assert len(rows) == len(labelled)
+    for rec in labelled.itertuples(index=False):
+        got = rows[(rec.repo_name, rec.week_start.to_pydatetime())]
+        assert got.push_count == rec.push_count and got.activity_score == rec.activity_score
+        assert got.label == int(rec.future_score == 0)
+        expected_avg = 0.0 if rec.push_count_4wk_avg != rec.push_count_4wk_avg else rec.push_count_4wk_avg
+        assert got.push_count_4wk_avg == pytest.approx(expected_avg)
+        assert (got.is_test, got.fold) == split[rec.repo_name]
+
+
+def test_held_out_auc_law(spark, sf001):
+    held = risk.risk_model_training(spark, sf001).withColumn("label", F.col("label").cast("double"))
+    counts = {r.label: r["count"] for r in held.groupBy("label").count().collect()}
+    assert all(0.0 <= r.risk <= 1.0 for r in held.select("risk").collect())
+    if counts.get(0.0, 0) >= 20 and counts.get(1.0, 0) >= 20:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
+        assert auc >= 0.75
