@@ -23,6 +23,7 @@ from ebbtide.plans.sql_fragments import (
 from ebbtide.session import use_utc, work_dir
 from ebbtide.sources import stream as st
 from ebbtide.sources.pages import expand_pages as expand
+from ebbtide.streaming import counts as sc
 from ebbtide.streaming import ingest as si
 from ebbtide.streaming import relay as sr
 
@@ -79,9 +80,20 @@ STREAM_DEDUP_SQL = with_ctes(
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page events deduplicated by id: first sighting and number of sightings."""
-    firsts = rl.first_sightings(expand(_pages(spark, data_dir)))
-    return firsts.select("id", "type", "repo_name", "first_polled_at", "n_sightings")
+    """Page events deduplicated by id over the whole stream of polled pages.
+
+    A streaming aggregation keeps, per id, the first sighting and the number
+    of sightings in state; each trigger logs the ids it changed, and the
+    result is the newest logged row per id.
+    """
+    use_utc(spark)
+    base = work_dir(spark, "stream-dedup")
+    pages = st.read_stream(spark, data_dir, POLL_PAGES, file_glob="poll_pages.parquet")
+    firsts = rl.first_sightings(expand(pages)).select(
+        "id", "type", "repo_name", "first_polled_at", "n_sightings"
+    )
+    sc.start_update_log(firsts, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    return sc.latest_rows(spark, f"{base}/log", firsts.schema, ["id"])
 
 
 FORWARDED_COUNTS_SQL = with_ctes(
