@@ -31,7 +31,7 @@ PAGE_EVENTS_CTE = """page_events AS (
   SELECT repo_name, polled_at, CAST(position AS INTEGER) AS position,
          json_extract_string(elem, '$.id') AS id, json_extract_string(elem, '$.type') AS type,
          json_extract_string(elem, '$.repo.name') AS event_repo_name,
-         json_extract_string(elem, '$.created_at') AS created_at, elem AS value
+         json_extract_string(elem, '$.created_at') AS created_at, CAST(elem AS VARCHAR) AS value
   FROM (
     SELECT repo_name, polled_at, position, json_extract(body, '$[' || position || ']') AS elem
     FROM (

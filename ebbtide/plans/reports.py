@@ -67,8 +67,8 @@ def top_repos_all_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.top_repos_all_weeks(inp.gold(spark, data_dir))
 
 
-LIVE_FEED_SQL = """SELECT id, event_type, repo_name, created_at FROM stored_events
-ORDER BY created_at DESC NULLS FIRST, id DESC LIMIT 50"""
+LIVE_FEED_SQL = """SELECT id, event_type, repo_name, created_at AT TIME ZONE 'UTC' AS created_at
+FROM stored_events ORDER BY stored_events.created_at DESC NULLS FIRST, id DESC LIMIT 50"""
 
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +213,9 @@ def dense_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIVE_MOMENTUM_SQL = with_ctes(
     _DENSE_CTES,
-    f"""SELECT b.repo_name, coalesce(p.n, 0) * 168.0 / 72 AS live_rate, b.baseline,
-  coalesce(p.n, 0) * 168.0 / 72 - b.baseline AS delta
+    f"""SELECT b.repo_name, CAST(coalesce(p.n, 0) AS DOUBLE) * 168 / 72 AS live_rate,
+  CAST(b.baseline AS DOUBLE) AS baseline,
+  CAST(coalesce(p.n, 0) AS DOUBLE) * 168 / 72 - b.baseline AS delta
 FROM (SELECT repo_name, avg(push_count) AS baseline FROM (
         SELECT *, row_number() OVER (PARTITION BY repo_name ORDER BY week_start DESC) AS rn
         FROM dense) WHERE rn <= 4 GROUP BY repo_name) b
