@@ -4,7 +4,8 @@ The archive is read once with an explicit schema.  Bronze is written as
 Parquet partitioned by event type, replacing earlier output; gold is built
 from the written bronze (not from the archive again), written as the
 `repo_weekly_features` table, and the row counts of each layer are taken
-with observations during the writes instead of extra passes.
+with observations during the writes instead of extra passes, then written
+as a small `layer_counts` report beside the tables.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ class BatchResult:
     gold_path: str
     gold: DataFrame
     layer_counts: dict[str, int]
+    counts_path: str
 
 
 def run_batch_job(
@@ -79,4 +81,7 @@ def run_batch_job(
         "bronze": int(bronze_obs.get["n_rows"]),
         "gold": int(gold_obs.get["n_rows"]),
     }
-    return BatchResult(bronze_path, gold_path, written, counts)
+    counts_path = f"{out}/layer_counts"
+    report = spark.createDataFrame(list(counts.items()), "layer string, n_rows bigint")
+    tb.write_parquet(report.coalesce(1), counts_path)
+    return BatchResult(bronze_path, gold_path, written, counts, counts_path)

@@ -32,6 +32,8 @@ def test_batch_job_on_archive_fixture(spark, scratch):
     archive, watchlist = fx.write_archive(scratch)
     result = run_batch_job(spark, [archive], watchlist, f"{scratch}/out")
     assert result.layer_counts == {"allowlist": 5, "bronze": 18, "gold": 9}
+    report = {r.layer: r.n_rows for r in spark.read.parquet(result.counts_path).collect()}
+    assert report == result.layer_counts
     got = _gold_rows(result.gold)
     assert len(got) == len(fx.EXPECTED_GOLD)
     for g, e in zip(got, fx.EXPECTED_GOLD):
