@@ -10,6 +10,9 @@ class is not ignored (favouring recall).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -143,19 +146,20 @@ def classification_metrics(scored: DataFrame, label: str = "label", prediction:
     )
 
 
-def cross_validate(rows: DataFrame, seed: int = 7, **params) -> DataFrame:
+def cross_validate(rows: DataFrame, seed: int = 7, parallelism: int = N_FOLDS, **params) -> DataFrame:
     """Per fold: train on the other folds, score this fold, report its metrics.
 
-    Each fold's model trains on distributed rows; the loop over the five
-    folds is the only driver-side iteration.  Fitting is eager, so the
-    returned frame only re-scores the held-back fold when evaluated.
+    Each fold's model trains on distributed rows; up to `parallelism` folds
+    are fitted at once from driver threads, so their Spark jobs share the
+    cluster.  Fitting is eager, so the returned frame only re-scores the
+    held-back fold when evaluated.
     """
     train = rows.filter(~F.col("is_test"))
-    results = None
-    for fold in range(N_FOLDS):
+
+    def fold_metrics(fold: int) -> DataFrame:
         model = train_risk_model(train.filter(F.col("fold") != fold), seed, **params)
         held = score(model, train.filter(F.col("fold") == fold))
-        metrics = classification_metrics(held).select(
+        return classification_metrics(held).select(
             F.lit(fold).cast("int").alias("fold"),
             (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_rows"),
             "accuracy",
@@ -163,8 +167,10 @@ def cross_validate(rows: DataFrame, seed: int = 7, **params) -> DataFrame:
             "recall",
             "f1",
         )
-        results = metrics if results is None else results.unionByName(metrics)
-    return results
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        per_fold = list(pool.map(fold_metrics, range(N_FOLDS)))
+    return reduce(DataFrame.unionByName, per_fold)
 
 
 def rank_by_risk(scored: DataFrame) -> DataFrame:
