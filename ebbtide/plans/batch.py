@@ -276,6 +276,33 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return arc.reject_lines(inp.table(spark, data_dir, "archive_lines"))
 
 
+_OBJECT_LINE = """CASE WHEN json_valid(line) AND NOT starts_with(line, chr(65279))
+             THEN json_type(line) = 'OBJECT' ELSE false END"""
+_FILE_HOUR_SQL = r"'^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json'"
+
+ARCHIVE_LATENESS_SQL = f"""SELECT file_name, file_hour, CAST(count(*) AS BIGINT) AS n_events,
+  CAST(count(*) FILTER (WHERE file_hour - event_ts > INTERVAL 1 HOUR) AS BIGINT) AS n_late,
+  CAST(max(floor(epoch_us(file_hour - event_ts) / 3600000000)) AS BIGINT) AS max_delay_hours
+FROM (
+  SELECT file_name,
+    try_strptime(regexp_extract(file_name, {_FILE_HOUR_SQL}, 1) || ' ' ||
+                 lpad(regexp_extract(file_name, {_FILE_HOUR_SQL}, 2), 2, '0'), '%Y-%m-%d %H')
+      AS file_hour,
+    {instant_sql("created_at_text")} AS event_ts
+  FROM (
+    SELECT file_name, CASE WHEN {_OBJECT_LINE}
+                           THEN json_extract_string(line, '$.created_at') END AS created_at_text
+    FROM archive_lines
+  )
+) WHERE event_ts IS NOT NULL
+GROUP BY file_name, file_hour"""
+
+
+def archive_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw archive file: event lines filed more than an hour after creation."""
+    return arc.line_lateness(inp.table(spark, data_dir, "archive_lines"))
+
+
 WATCHLIST_SCAN_SQL = with_ctes([LISTED_CTE], "SELECT line_no, repo_name FROM listed")
 
 
