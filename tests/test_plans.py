@@ -71,7 +71,7 @@ def test_bronze_read_prunes_type_partitions(spark, sf001):
         (batch.archive_repeats, "partial_count"),
         (live.new_rows, "partial_min"),
         (live.duplicate_deliveries, "partial_min"),
-        (relay.stream_dedup, "partial_min"),
+        (relay.forwarded_counts, "partial_min"),
         (reports.weekly_contributors, "partial_count"),
     ],
 )
