@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.functions.schemas import POLL_PAGES
 from ebbtide.operators import messages as msg
 from ebbtide.operators import relay as rl
 from ebbtide.plans import inputs as inp
@@ -88,7 +87,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     base = work_dir(spark, "stream-dedup")
-    pages = st.read_stream(spark, data_dir, POLL_PAGES, file_glob="poll_pages.parquet")
+    pages = inp.stream_table(spark, data_dir, "poll_pages")
     firsts = rl.first_sightings(expand(pages)).select(
         "id", "type", "repo_name", "first_polled_at", "n_sightings"
     )
@@ -141,7 +140,7 @@ def run_relay(spark: SparkSession, data_dir: str, base: str) -> str:
     use_utc(spark)
     seen, topic, failures = f"{base}/seen_ids", f"{base}/topic", f"{base}/failures"
     sr.init_relay_tables(spark, seen, topic, failures)
-    pages = st.read_stream(spark, data_dir, POLL_PAGES, file_glob="poll_pages.parquet")
+    pages = inp.stream_table(spark, data_dir, "poll_pages")
     query = sr.start_relay(
         pages, inp.watched(spark, data_dir), seen, topic, failures, f"{base}/relay_checkpoint"
     )
