@@ -58,11 +58,13 @@ def run_batch_job(
 
     lines = wl.read_watchlist(spark, watchlist_path, watchlist_format)
     listed = wl.listed_names(lines)
-    names = listed if keep_duplicates else wl.watched_names(lines)
     archive = arc.read_archive(spark, archive_paths, archive_format)
 
+    # The semi-join keeps an event once however often its name is listed, so
+    # the listed lines are broadcast as they are; `keep_duplicates` joins
+    # them as an inner join instead, repeating events per line.
     bronze_obs = Observation("bronze")
-    bronze = ev.to_bronze(archive, names, keep_duplicates=keep_duplicates).observe(
+    bronze = ev.to_bronze(archive, listed, keep_duplicates=keep_duplicates).observe(
         bronze_obs, F.count(F.lit(1)).alias("n_rows")
     )
     tb.write_bronze(bronze, bronze_path)
