@@ -7,8 +7,6 @@ in this package all take `(spark, data_dir)` and start here.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import events as ev
@@ -16,7 +14,7 @@ from ebbtide.operators import features as feat
 from ebbtide.session import use_utc
 from ebbtide.sources import watchlist as wl
 from ebbtide.sources.stream import read_stream
-from ebbtide.sources.tables import TABLE_SCHEMAS, read_input, table_path
+from ebbtide.sources.tables import TABLE_SCHEMAS, read_input
 
 # The as-of instant of the reports and the risk model: the end of the
 # 26-week observation period covered by the tables.
@@ -31,15 +29,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Replay one input table as a file stream.
 
-    A table stored as a single Parquet file is streamed from its folder with
-    a file-name filter; a table stored as a Parquet folder is streamed whole.
+    The path is written as a glob (`name[.]parquet`), so the file source
+    matches the table whether it is stored as one Parquet file or as a
+    folder of them, on any Hadoop file system.
     """
     use_utc(spark)
-    path = table_path(data_dir, name)
-    schema = TABLE_SCHEMAS[name]
-    if os.path.isdir(path):
-        return read_stream(spark, path, schema)
-    return read_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}[.]parquet", TABLE_SCHEMAS[name])
 
 
 def watch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
