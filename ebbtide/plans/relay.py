@@ -142,7 +142,13 @@ def run_relay(spark: SparkSession, data_dir: str, base: str) -> str:
     sr.init_relay_tables(spark, seen, topic, failures)
     pages = inp.stream_table(spark, data_dir, "poll_pages")
     query = sr.start_relay(
-        pages, inp.watched(spark, data_dir), seen, topic, failures, f"{base}/relay_checkpoint"
+        pages,
+        inp.watched(spark, data_dir),
+        seen,
+        topic,
+        failures,
+        f"{base}/relay_checkpoint",
+        metrics_path=f"{base}/relay_metrics",
     )
     query.awaitTermination()
     return topic

@@ -11,7 +11,7 @@ batch-partitioned, so a restart neither loses nor repeats events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +24,13 @@ from ebbtide.streaming import batch_log as log
 SEEN_IDS = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("first_polled_at", T.TimestampType())]
 )
+METRICS = T.StructType(
+    [
+        T.StructField("failed_polls", T.LongType()),
+        T.StructField("new_ids", T.LongType()),
+        T.StructField("published", T.LongType()),
+    ]
+)
 FAILURES = T.StructType(
     [
         T.StructField("repo_name", T.StringType()),
@@ -67,12 +74,21 @@ def relay_batch(
     seen_path: str,
     topic_path: str,
     failures_path: str,
+    metrics_path: str | None = None,
 ) -> None:
-    """Relay one micro-batch of pages exactly once."""
+    """Relay one micro-batch of pages exactly once.
+
+    With `metrics_path`, the batch's failed polls, new ids and published
+    events are recorded too; they are observed during the writes the batch
+    makes anyway, so no extra pass is needed.
+    """
     spark = pages.sparkSession
     batch = pages.persist()
+    failed_obs, new_obs, sent_obs = Observation(), Observation(), Observation()
+    count = F.count(F.lit(1)).alias("n")
     try:
-        log.write_partition(rl.poll_failures(batch), failures_path, key)
+        failures = rl.poll_failures(batch).observe(failed_obs, F.sum("n_pages").alias("n"))
+        log.write_partition(failures, failures_path, key)
         firsts = rl.first_sightings(expand_pages(batch)).persist()
         try:
             bounds = firsts.agg(F.min("id"), F.max("id")).first()
@@ -85,15 +101,18 @@ def relay_batch(
                 new = firsts.join(seen.select("id"), "id", "left_anti")
             new = new.persist()
             seen_rows = new.select("id", "first_polled_at").sortWithinPartitions("id")
-            log.write_partition(seen_rows, seen_path, key)
+            log.write_partition(seen_rows.observe(new_obs, count), seen_path, key)
             published = rl.publishable(new, watched)
-            messages = to_messages(published, batch_id)
+            messages = to_messages(published, batch_id).observe(sent_obs, count)
             log.write_partition(messages, topic_path, key)
             new.unpersist()
         finally:
             firsts.unpersist()
     finally:
         batch.unpersist()
+    if metrics_path:
+        row = [(int(failed_obs.get["n"] or 0), int(new_obs.get["n"]), int(sent_obs.get["n"]))]
+        log.write_partition(spark.createDataFrame(row, METRICS), metrics_path, key)
 
 
 def start_relay(
@@ -104,6 +123,7 @@ def start_relay(
     failures_path: str,
     checkpoint: str,
     available_now: bool = True,
+    metrics_path: str | None = None,
 ) -> StreamingQuery:
     """Start the relay query over a stream of poll pages."""
     spark = pages.sparkSession
@@ -111,7 +131,16 @@ def start_relay(
     names = watched.select("repo_name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        relay_batch(batch, batch_id, log.batch_key(token, batch_id), names, seen_path, topic_path, failures_path)
+        relay_batch(
+            batch,
+            batch_id,
+            log.batch_key(token, batch_id),
+            names,
+            seen_path,
+            topic_path,
+            failures_path,
+            metrics_path,
+        )
 
     writer = pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -130,6 +159,11 @@ def read_topic(spark: SparkSession, topic_path: str) -> DataFrame:
     return log.read_table(spark, topic_path, MESSAGES)
 
 
+def read_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """Per micro-batch: failed polls, new ids and published events."""
+    return log.read_table(spark, metrics_path, METRICS)
+
+
 def read_failures(spark: SparkSession, failures_path: str) -> DataFrame:
     """Failed polls per repository and status over the whole run."""
     return (
