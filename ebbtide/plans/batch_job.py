@@ -63,13 +63,13 @@ def run_batch_job(
     # The semi-join keeps an event once however often its name is listed, so
     # the listed lines are broadcast as they are; `keep_duplicates` joins
     # them as an inner join instead, repeating events per line.
-    bronze_obs = Observation("bronze")
+    bronze_obs = Observation()
     bronze = ev.to_bronze(archive, listed, keep_duplicates=keep_duplicates).observe(
         bronze_obs, F.count(F.lit(1)).alias("n_rows")
     )
     tb.write_bronze(bronze, bronze_path)
 
-    gold_obs = Observation("gold")
+    gold_obs = Observation()
     gold = feat.weekly_features(tb.read_bronze(spark, bronze_path)).observe(
         gold_obs, F.count(F.lit(1)).alias("n_rows")
     )
