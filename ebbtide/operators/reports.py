@@ -374,3 +374,43 @@ def decline_streaks(dense: DataFrame) -> DataFrame:
         F.coalesce("longest_streak", F.lit(0)).cast("bigint").alias("longest_streak"),
         F.coalesce("current", F.lit(0)).cast("bigint").alias("current_streak"),
     )
+
+
+def repo_health(
+    watched: DataFrame, bronze: DataFrame, dense: DataFrame, live: DataFrame, as_of: str | dt.datetime
+) -> DataFrame:
+    """One row per watched repository summarising whether it is fading.
+
+    Lifespan figures come from bronze; the last complete week's score and
+    momentum and the current run of declining weeks from dense weeks; the
+    live push rate from the last 72 hours of the live table.  Every input is
+    first reduced to one row per repository, so the joins are small.
+    """
+    spans = repo_lifespans(bronze)
+    last = dense.filter(F.col("week_start") == last_complete_week(as_of)).select(
+        "repo_name",
+        F.col("activity_score").alias("last_week_score"),
+        F.col("momentum_delta").alias("last_week_momentum"),
+    )
+    streaks = decline_streaks(dense).select(
+        "repo_name", F.col("current_streak").alias("decline_streak")
+    )
+    rates = live_momentum(live, dense, as_of).select("repo_name", "live_rate")
+    return (
+        watched.select("repo_name")
+        .join(spans, "repo_name", "left")
+        .join(last, "repo_name", "left")
+        .join(streaks, "repo_name", "left")
+        .join(rates, "repo_name", "left")
+        .select(
+            "repo_name",
+            F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
+            "first_event_ts",
+            "last_event_ts",
+            F.coalesce("active_weeks", F.lit(0)).cast("bigint").alias("active_weeks"),
+            "last_week_score",
+            "last_week_momentum",
+            F.coalesce("decline_streak", F.lit(0)).cast("bigint").alias("decline_streak"),
+            "live_rate",
+        )
+    )

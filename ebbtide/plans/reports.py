@@ -350,3 +350,66 @@ GROUP BY d.repo_name""",
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository, the longest and current runs of declining calendar weeks."""
     return rep.decline_streaks(inp.dense(spark, data_dir))
+
+
+REPO_HEALTH_SQL = with_ctes(
+    _DENSE_CTES
+    + [
+        """spans AS (
+  SELECT repo_name, count(*) AS n_events, min(event_ts) AS first_event_ts,
+    max(event_ts) AS last_event_ts, count(DISTINCT date_trunc('week', event_ts)) AS active_weeks
+  FROM bronze GROUP BY repo_name
+)""",
+        """last_week AS (
+  SELECT repo_name, activity_score AS last_week_score, momentum_delta AS last_week_momentum
+  FROM dense WHERE week_start = TIMESTAMP '2024-06-24 00:00:00'
+)""",
+        """marked AS (
+  SELECT repo_name, week_start, momentum_delta < 0 AS down,
+    row_number() OVER (PARTITION BY repo_name ORDER BY week_start) AS pos,
+    max(week_start) OVER (PARTITION BY repo_name) AS last_week
+  FROM dense
+)""",
+        """islands AS (
+  SELECT repo_name, week_start, last_week,
+    pos - row_number() OVER (PARTITION BY repo_name ORDER BY week_start) AS island
+  FROM marked WHERE down
+)""",
+        """streaks AS (
+  SELECT repo_name, max(CASE WHEN run_end = last_week THEN length END) AS decline_streak FROM (
+    SELECT repo_name, island, count(*) AS length, max(week_start) AS run_end,
+      max(last_week) AS last_week
+    FROM islands GROUP BY repo_name, island) GROUP BY repo_name
+)""",
+        f"""rates AS (
+  SELECT d.repo_name, CAST(coalesce(p.n, 0) AS DOUBLE) * 168 / 72 AS live_rate
+  FROM (SELECT DISTINCT repo_name FROM dense) d
+  LEFT JOIN (SELECT repo_name, count(*) AS n FROM stored_events
+             WHERE event_type = 'PushEvent' AND repo_name IS NOT NULL
+               AND created_at AT TIME ZONE 'UTC' > {AS_OF_SQL} - INTERVAL 72 HOUR
+               AND created_at AT TIME ZONE 'UTC' <= {AS_OF_SQL}
+             GROUP BY repo_name) p USING (repo_name)
+)""",
+    ],
+    """SELECT w.repo_name, CAST(coalesce(s.n_events, 0) AS BIGINT) AS n_events,
+  s.first_event_ts, s.last_event_ts, CAST(coalesce(s.active_weeks, 0) AS BIGINT) AS active_weeks,
+  l.last_week_score, l.last_week_momentum,
+  CAST(coalesce(k.decline_streak, 0) AS BIGINT) AS decline_streak, r.live_rate
+FROM watched w
+LEFT JOIN spans s USING (repo_name)
+LEFT JOIN last_week l USING (repo_name)
+LEFT JOIN streaks k USING (repo_name)
+LEFT JOIN rates r USING (repo_name)""",
+)
+
+
+def repo_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per watched repository summarising whether it is fading."""
+    bronze = inp.bronze(spark, data_dir)
+    return rep.repo_health(
+        inp.watched(spark, data_dir),
+        bronze,
+        inp.dense(spark, data_dir),
+        inp.table(spark, data_dir, "stored_events"),
+        AS_OF,
+    )
