@@ -42,12 +42,14 @@ def run_batch_job(
     archive_format: str = "json",
     watchlist_format: str = "text",
     keep_duplicates: bool = False,
+    bronze_by_date: bool = False,
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
 ) -> BatchResult:
     """Run the batch job and return the written gold table and layer counts.
 
-    `archive_paths` may be one path, a glob or a list of hourly files.  With
+    `archive_paths` may be one path, a glob or a list of hourly files.
+    `bronze_by_date` adds `event_date` directories under each type.  With
     `jdbc_url` the gold rows also replace the database table of the same
     name.
     """
@@ -67,7 +69,7 @@ def run_batch_job(
     bronze = ev.to_bronze(archive, listed, keep_duplicates=keep_duplicates).observe(
         bronze_obs, F.count(F.lit(1)).alias("n_rows")
     )
-    tb.write_bronze(bronze, bronze_path)
+    tb.write_bronze(bronze, bronze_path, by_date=bronze_by_date)
 
     gold_obs = Observation()
     gold = feat.weekly_features(tb.read_bronze(spark, bronze_path)).observe(

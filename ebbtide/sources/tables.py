@@ -7,6 +7,7 @@ table.  Readers apply explicit schemas so that no inference pass is made.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbtide.functions import schemas
@@ -38,23 +39,39 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_bronze(bronze: DataFrame, path: str) -> None:
+def write_bronze(bronze: DataFrame, path: str, by_date: bool = False) -> None:
     """Replace the bronze dataset, one directory per event type.
 
-    Only the partitions present in this run's output are kept: the mode is a
-    full overwrite, so a rerun over a new archive replaces the old one.
+    With `by_date`, each type directory is split again by `event_date`, so
+    reads of a time window prune whole directories.  The mode is a full
+    overwrite, so a rerun over a new archive replaces the old one.
     """
-    write_parquet(bronze, path, ["type"])
+    write_parquet(bronze, path, ["type", "event_date"] if by_date else ["type"])
 
 
-def read_bronze(spark: SparkSession, path: str, types: list[str] | None = None) -> DataFrame:
-    """Read bronze back; a type list prunes whole partitions before the scan."""
+def read_bronze(
+    spark: SparkSession,
+    path: str,
+    types: list[str] | None = None,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
+    """Read bronze back, pruning partitions by type and, when given, dates.
+
+    `since` and `until` are inclusive `YYYY-MM-DD` bounds on `event_date`;
+    they prune directories of bronze written with `by_date=True` and filter
+    rows otherwise.
+    """
     df = spark.read.schema(
         "repo_name string, event_ts timestamp, event_date date, actor_login string, "
         "payload string, type string"
     ).parquet(path)
     if types is not None:
         df = df.filter(df["type"].isin(types))
+    if since is not None:
+        df = df.filter(df["event_date"] >= F.lit(since).cast("date"))
+    if until is not None:
+        df = df.filter(df["event_date"] <= F.lit(until).cast("date"))
     return df.select(*schemas.BRONZE_COLUMNS)
 
 

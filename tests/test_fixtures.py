@@ -11,6 +11,7 @@ from ebbtide.operators import features as feat
 from ebbtide.operators import reports as rep
 from ebbtide.plans.batch_job import run_batch_job
 from ebbtide.sources import archive as arc
+from ebbtide.sources import tables as tb
 from ebbtide.sources import watchlist as wl
 from tests import fixtures as fx
 
@@ -110,3 +111,15 @@ def test_dense_weeks_show_silence_as_negative_momentum(spark, scratch):
     assert silent and all(r.momentum_delta <= 0 for r in silent)
     gap = [r for r in rows if r.week_start.month == 1 and r.week_start.day in (22, 29)]
     assert [r.push_count for r in gap] == [0, 0]
+
+
+def test_bronze_by_date_prunes_the_history_window(spark, scratch):
+    archive, watchlist = fx.write_archive(scratch)
+    result = run_batch_job(spark, archive, watchlist, f"{scratch}/out", bronze_by_date=True)
+    assert result.gold.count() == 9
+    window = tb.read_bronze(spark, result.bronze_path, since="2024-02-01", until="2024-02-29")
+    plan = window._sc._jvm.PythonSQLUtils.explainString(window._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1][:300]
+    expected = feat.recent_history(tb.read_bronze(spark, result.bronze_path), "2024-02-29T23:59:59Z", 29)
+    assert sorted(map(tuple, window.collect())) == sorted(map(tuple, expected.collect()))
+    assert window.count() == 4
