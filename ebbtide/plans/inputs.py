@@ -22,6 +22,7 @@ AS_OF = "2024-07-01T00:00:00Z"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of the folder, read with its declared schema."""
     use_utc(spark)
     return read_input(spark, data_dir, name)
 
@@ -38,20 +39,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def watch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist's raw `(line_no, line)` rows."""
     return table(spark, data_dir, "watchlist")
 
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned watchlist names."""
     return wl.watched_names(watch_lines(spark, data_dir))
 
 
 def listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned watchlist names, one per non-blank line, repeats kept."""
     return wl.listed_names(watch_lines(spark, data_dir))
 
 
 def bronze(
     spark: SparkSession, data_dir: str, keep_duplicates: bool = False, dedup: bool = False
 ) -> DataFrame:
+    """Bronze rows of the archive; optionally once per listed line or per id."""
     archive = table(spark, data_dir, "archive_events")
     # A semi-join keeps each event once however often a name is listed, so
     # the listed lines need no de-duplication (and no shuffle) before the
@@ -67,8 +72,10 @@ def bronze(
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly gold features (sparse weeks)."""
     return feat.weekly_features(bronze(spark, data_dir))
 
 
 def dense(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Dense calendar weeks up to the last week ending by `as_of`."""
     return feat.dense_weeks(feat.weekly_counts(bronze(spark, data_dir)), as_of)
