@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from ebbtide.plans import inputs, reports
 
 
-def test_approx_contributors_within_bound(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approx_contributors_within_bound(spark, dataset, sf001, odd):
+    data_dir = sf001 if dataset == "sf0.01" else odd
     exact = {
         (r.repo_name, r.week_start): r.n_actors
-        for r in reports.weekly_contributors(spark, sf001).collect()
+        for r in reports.weekly_contributors(spark, data_dir).collect()
     }
     approx = {
         (r.repo_name, r.week_start): r.n_actors
-        for r in reports.approx_weekly_contributors(spark, sf001).collect()
+        for r in reports.approx_weekly_contributors(spark, data_dir).collect()
     }
     assert approx.keys() == exact.keys()
     for key, e in exact.items():
@@ -22,12 +26,14 @@ def test_approx_contributors_within_bound(spark, sf001):
         assert (approx[key] == 0) == (e == 0)
 
 
-def test_score_percentiles_within_rank_bound(spark, sf001):
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_score_percentiles_within_rank_bound(spark, dataset, sf001, odd):
+    data_dir = sf001 if dataset == "sf0.01" else odd
     scores: dict = {}
-    for r in inputs.gold(spark, sf001).select("week_start", "activity_score").collect():
+    for r in inputs.gold(spark, data_dir).select("week_start", "activity_score").collect():
         if r.week_start is not None:
             scores.setdefault(r.week_start, []).append(r.activity_score)
-    out = {r.week_start: r for r in reports.weekly_score_percentiles(spark, sf001).collect()}
+    out = {r.week_start: r for r in reports.weekly_score_percentiles(spark, data_dir).collect()}
     assert out.keys() == scores.keys()
     for week, values in scores.items():
         values.sort()
