@@ -22,13 +22,19 @@ def use_utc(spark: SparkSession) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, set to a fresh local one only if unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have conf.
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else None
     if root:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="ebbtide-")
+    if sc is None:
+        return root.rstrip("/")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
 
