@@ -19,7 +19,7 @@ from ebbtide.plans.sql_fragments import (
     instant_sql,
     with_ctes,
 )
-from ebbtide.session import use_utc, work_dir
+from ebbtide.session import default_parallelism, use_utc, work_dir
 from ebbtide.sources import stream as st
 from ebbtide.sources.pages import expand_pages as expand
 from ebbtide.streaming import counts as sc
@@ -91,7 +91,9 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = rl.first_sightings(expand(pages)).select(
         "id", "type", "repo_name", "first_polled_at", "n_sightings"
     )
-    sc.start_update_log(firsts, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    sc.start_update_log(
+        firsts, f"{base}/log", f"{base}/checkpoint", partitions=default_parallelism(spark)
+    ).awaitTermination()
     return sc.latest_rows(spark, f"{base}/log", firsts.schema, ["id"])
 
 
@@ -149,6 +151,7 @@ def run_relay(spark: SparkSession, data_dir: str, base: str) -> str:
         failures,
         f"{base}/relay_checkpoint",
         metrics_path=f"{base}/relay_metrics",
+        partitions=default_parallelism(spark),
     )
     query.awaitTermination()
     return topic
@@ -195,7 +198,13 @@ def live_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{base}/live_table"
     si.seed_live_table(inp.table(spark, data_dir, "stored_events"), table)
     messages = st.read_event_stream(spark, topic)
-    query = si.start_ingest(messages, table, f"{base}/ingest_checkpoint", f"{base}/rejects")
+    query = si.start_ingest(
+        messages,
+        table,
+        f"{base}/ingest_checkpoint",
+        f"{base}/rejects",
+        partitions=default_parallelism(spark),
+    )
     query.awaitTermination()
     return si.read_live_table(spark, table)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of one job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Use `n` shuffle partitions while starting a streaming query.
+
+    A stream copies the session's settings when it starts, and a stateful
+    stream fixes its number of state partitions in its checkpoint on the
+    first start, so this chooses the state partitioning of a new stream
+    without changing the session for anything else.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    """The cluster's default parallelism, when the session exposes it."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.functions import expressions as X
 from ebbtide.functions.schemas import COUNT_COLUMNS, EVENT_TYPES, LIVE_TABLE
 from ebbtide.operators import messages as msg
+from ebbtide.session import shuffle_partitions
 from ebbtide.streaming import batch_log as log
 
 HOURLY = T.StructType(
@@ -47,6 +48,7 @@ def start_hourly_counts(
     counts_path: str,
     checkpoint: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly counts over the first-sighting table as it grows.
 
@@ -60,7 +62,7 @@ def start_hourly_counts(
     firsts = (
         spark.readStream.schema(schema).option("basePath", firsts_path).parquet(firsts_path)
     )
-    return start_update_log(hourly_counts(firsts), counts_path, checkpoint, available_now)
+    return start_update_log(hourly_counts(firsts), counts_path, checkpoint, available_now, partitions)
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -100,9 +102,16 @@ def recent_activity_stream(
 
 
 def start_update_log(
-    updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    updates: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append each trigger's updated aggregate rows to a batch-partitioned log."""
+    """Append each trigger's updated aggregate rows to a batch-partitioned log.
+
+    `partitions` sets the number of state partitions of a new stream.
+    """
     spark = updates.sparkSession
     token = log.run_token(spark, checkpoint)
 
@@ -116,7 +125,8 @@ def start_update_log(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with shuffle_partitions(spark, partitions):
+        return writer.start()
 
 
 def latest_rows(

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.functions.schemas import MESSAGES
 from ebbtide.operators import relay as rl
+from ebbtide.session import shuffle_partitions
 from ebbtide.sources.pages import expand_pages
 from ebbtide.streaming import batch_log as log
 
@@ -124,8 +125,12 @@ def start_relay(
     checkpoint: str,
     available_now: bool = True,
     metrics_path: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the relay query over a stream of poll pages."""
+    """Start the relay query over a stream of poll pages.
+
+    `partitions` sets the shuffle partitions of the per-batch jobs.
+    """
     spark = pages.sparkSession
     token = log.run_token(spark, checkpoint)
     names = watched.select("repo_name")
@@ -145,7 +150,8 @@ def start_relay(
     writer = pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with shuffle_partitions(spark, partitions):
+        return writer.start()
 
 
 def init_relay_tables(spark: SparkSession, seen_path: str, topic_path: str, failures_path: str) -> None:
