@@ -54,7 +54,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def with_validation(decoded: DataFrame) -> DataFrame:
     """Add the parsed `id`, `created_at` and the first failing `reject_reason`."""
-    parsed_id = X.event_id("id_text")
+    # A negative id is only valid as a JSON number, not as a digit string;
+    # the numeric re-read runs only for the rare ids that start with "-".
+    negative = F.col("id_text").startswith("-")
+    as_number = F.from_json(F.col("text"), "id bigint")["id"]
+    parsed_id = F.when(negative, as_number).otherwise(X.event_id("id_text"))
     parsed_ts = X.parse_instant("created_at_text")
     reason = (
         F.when(~F.col("is_object"), F.lit(REASON_NOT_JSON))

@@ -181,7 +181,9 @@ LIVE_PATH_JOB_SQL = with_ctes(
   SELECT TRY_CAST(id AS BIGINT) AS id, type AS event_type, repo_name,
          {instant_sql('created_at')} AS created_at, value AS payload
   FROM published
-  WHERE regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+  WHERE (regexp_full_match(id, '[0-9]+')
+         OR (regexp_full_match(id, '-[0-9]+') AND json_type(value, '$.id') <> 'VARCHAR'))
+    AND TRY_CAST(id AS BIGINT) IS NOT NULL
     AND (created_at IS NULL OR {instant_sql('created_at')} IS NOT NULL)
 )""",
     ],

@@ -103,3 +103,78 @@ def test_merging_twice_equals_merging_once(spark, rows):
     again = msg.merge_live(spark.createDataFrame(once_rows, LIVE_TABLE), messages)
     assert sorted(tuple(r) for r in again.collect()) == once_rows
     assert len(once_rows) == len({i for i, _, _ in rows})
+
+
+ID_VALUES = st.one_of(
+    st.integers(-5, 10**20).map(lambda i: i),
+    st.sampled_from(["123", "0042", "abc", "", "12e3", "-", "-5", "9223372036854775807",
+                     "9223372036854775808", " 7"]),
+    st.none(),
+)
+TIME_VALUES = st.sampled_from(
+    ["2024-03-01T00:00:00Z", "2024-03-01T00:00:00.123456+00:00", "2024-03-01T01:00:00+05:30",
+     "junk", "", "2024-02-30T25:61:00Z", "2024/03/01 00:00:00", None, ...]
+)
+
+
+def _message_text(draw_id, draw_time, shape: str) -> str:
+    if shape == "not_object":
+        return "[1, 2]"
+    if shape == "broken":
+        return '{"id": "1", "type": "Pu'
+    if shape == "bom":
+        return "﻿{}"
+    event = {"type": "PushEvent", "repo": {"name": "a/x"}}
+    if draw_id is not ...:
+        event["id"] = draw_id
+    if draw_time is not ...:
+        event["created_at"] = draw_time
+    return json.dumps(event)
+
+
+def _expected_reason(text: str) -> str | None:
+    """Reference classification of one message, written plainly in Python."""
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return "not_json"
+    if text.startswith("﻿") or not isinstance(value, dict):
+        return "not_json"
+    raw = value.get("id")
+    ok = (isinstance(raw, int) and not isinstance(raw, bool)) or (
+        isinstance(raw, str) and raw.isascii() and raw.isdigit()
+    )
+    if not ok or not (-(2**63) <= int(raw) < 2**63):
+        return "bad_id"
+    ts = value.get("created_at")
+    if ts is not None:
+        import re
+
+        pattern = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"
+        if not isinstance(ts, str) or not re.fullmatch(pattern, ts):
+            return "bad_created_at"
+        try:
+            dt.datetime.fromisoformat(ts.replace("Z", "+00:00"))
+        except ValueError:
+            return "bad_created_at"
+    return None
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(ID_VALUES, st.just(...)),
+            TIME_VALUES,
+            st.sampled_from(["object", "object", "object", "not_object", "broken", "bom"]),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_validation_matches_a_plain_reference(spark, drawn):
+    texts = [_message_text(i, t, shape) for i, t, shape in drawn]
+    rows = [(0, o, dt.datetime(2024, 3, 1), bytearray(x.encode())) for o, x in enumerate(texts)]
+    checked = msg.with_validation(msg.decode_messages(spark.createDataFrame(rows, MESSAGES)))
+    got = {r.msg_offset: r.reject_reason for r in checked.select("msg_offset", "reject_reason").collect()}
+    assert got == {o: _expected_reason(x) for o, x in enumerate(texts)}
