@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -148,8 +149,6 @@ def _expected_reason(text: str) -> str | None:
         return "bad_id"
     ts = value.get("created_at")
     if ts is not None:
-        import re
-
         pattern = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"
         if not isinstance(ts, str) or not re.fullmatch(pattern, ts):
             return "bad_created_at"
