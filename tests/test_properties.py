@@ -124,7 +124,8 @@ def _message_text(draw_id, draw_time, shape: str) -> str:
     if shape == "broken":
         return '{"id": "1", "type": "Pu'
     if shape == "bom":
-        return "﻿{}"
+        # Deliberately broken for the test: a leading byte-order mark.
+        return "\ufeff{}"
     event = {"type": "PushEvent", "repo": {"name": "a/x"}}
     if draw_id is not ...:
         event["id"] = draw_id
@@ -139,7 +140,7 @@ def _expected_reason(text: str) -> str | None:
         value = json.loads(text)
     except ValueError:
         return "not_json"
-    if text.startswith("﻿") or not isinstance(value, dict):
+    if text.startswith("\ufeff") or not isinstance(value, dict):
         return "not_json"
     raw = value.get("id")
     ok = (isinstance(raw, int) and not isinstance(raw, bool)) or (
