@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import byte_bpe, simhash, token_records, url_rules, warc
+from ebbtide.llm import byte_bpe, simhash, token_records, toxicity, url_rules, warc
 from ebbtide.session import work_dir
 
 RECORD_END_ID = 1
@@ -76,3 +76,27 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its near-duplicates."""
     found = simhash.simhash_components(table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_model(
+    spark: SparkSession, documents: DataFrame, data_dir: str
+) -> toxicity.ToxicityModel:
+    """Train on labelled documents, leaving out every fifth by a hash of its id."""
+    labels = table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.train_toxicity(
+        *toxicity.labelled_texts(documents, labels, "doc_id", "text", "toxic")
+    )
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from training."""
+    documents = table(spark, data_dir, "documents")
+    model = toxicity_model(spark, documents, data_dir)
+    return toxicity.with_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
