@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import byte_bpe, simhash, token_records, toxicity, url_rules, warc
+from ebbtide.llm import byte_bpe, quality_rules, simhash, token_records, toxicity, url_rules, warc
 from ebbtide.session import work_dir
 
 RECORD_END_ID = 1
@@ -100,3 +100,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether it is good enough to train on."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = quality_rules.fit_quality_model(documents)
+    return quality_rules.with_quality(documents, model).drop("text", "lang")
