@@ -184,9 +184,8 @@ class ByteBpe:
                     for piece in ([" " + part] if part in self.special else self.cut(part))]
         if not text:
             return []
-        pieces = text.split(" ")
-        pieces[0] = " " + pieces[0]
-        return pieces
+        first, *pieces = text.split(" ")
+        return [" " + first, *pieces] if first else pieces
 
     def cut_at_pre_tokens(self, text: str) -> list[str]:
         """Cut a text into single pre-tokens and special tokens."""

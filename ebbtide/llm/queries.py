@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import byte_bpe, quality_rules, simhash, token_records, toxicity, url_rules, warc
+from ebbtide.llm import (
+    byte_bpe,
+    quality_rules,
+    simhash,
+    source_mix,
+    token_records,
+    toxicity,
+    url_rules,
+    warc,
+)
 from ebbtide.session import work_dir
 
 RECORD_END_ID = 1
@@ -107,3 +116,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = quality_rules.fit_quality_model(documents)
     return quality_rules.with_quality(documents, model).drop("text", "lang")
+
+
+# Which sources make up a domain, and what domains and languages should weigh.
+DOMAINS = {
+    "reference": ["src0", "src1", "src2", "src3", "src4"],
+    "news": ["src5", "src6", "src7", "src8", "src9"],
+    "forums": ["src10", "src11", "src12", "src13", "src14"],
+}
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_WEIGHTS = {
+    ("reference",): 3, ("news",): 2,
+    **{(domain, "en"): 3 for domain in (*DOMAINS, "other")},
+}
+MIX_SEED = 7
+
+
+def with_domain(documents: DataFrame) -> DataFrame:
+    domain = F.lit("other")
+    for name, sources in DOMAINS.items():
+        domain = F.when(F.col("source").isin(sources), name).otherwise(domain)
+    return documents.withColumn("domain", domain)
+
+
+def word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents to train on, and how often, so that sources have their target weights."""
+    documents = with_domain(table(spark, data_dir, "documents")).select(
+        "doc_id", *MIX_LEVELS, word_count("text").alias("n_words")
+    )
+    return source_mix.mix_sources(
+        documents, MIX_LEVELS, MIX_WEIGHTS, F.col("n_words"), max_epochs=4, seed=MIX_SEED
+    )
