@@ -79,3 +79,20 @@ class Slices:
 
     def take(self, numbers: np.ndarray) -> np.ndarray:
         return gather(self.flat, self.starts[numbers], self.lengths[numbers])
+
+
+def in_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Yield the rows of each group from batches that are sorted by number columns `keys`."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+        values = np.stack([rows.column(k).to_numpy() for k in keys])
+        starts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1
+        edges = [0, *starts.tolist()]
+        for start, end in zip(edges, edges[1:], strict=False):
+            yield rows.slice(start, end - start)
+        # The last group may go on in the next batch.
+        held = rows.slice(edges[-1])
+    if held is not None and held.num_rows:
+        yield held

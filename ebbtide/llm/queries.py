@@ -20,6 +20,7 @@ from ebbtide.llm import (
     token_records,
     toxicity,
     url_rules,
+    vector_neighbours,
     warc,
 )
 from ebbtide.session import work_dir
@@ -151,3 +152,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_mix.mix_sources(
         documents, MIX_LEVELS, MIX_WEIGHTS, F.col("n_words"), max_epochs=4, seed=MIX_SEED
     )
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near-duplicates, and whether it is the one to keep."""
+    found = vector_neighbours.vector_components(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
