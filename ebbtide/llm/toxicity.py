@@ -42,6 +42,7 @@ LANDMARKS = 128
 # At most so many labelled documents of either kind are learned from.
 MAX_TOXIC, MAX_CLEAN = 800, 1600
 TRAINING_ROUNDS = 4
+ROWS_AT_ONCE = 1000
 # A task forgets its words when it has seen this many different ones.
 MAX_WORDS = 1_000_000
 
@@ -75,8 +76,8 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def sums_by_word(words: list[bytes], table: np.ndarray) -> np.ndarray:
     """For each word, the weighted sum of its subsequences' rows of `table`."""
     sums = np.zeros((len(words), table.shape[1]), np.float32)
-    for i in range(0, len(words), 5000):
-        hashes, weights, owners = subsequences(words[i : i + 5000])
+    for i in range(0, len(words), ROWS_AT_ONCE):
+        hashes, weights, owners = subsequences(words[i : i + ROWS_AT_ONCE])
         order = np.argsort(owners, kind="stable")
         starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
         if len(order):
@@ -86,14 +87,22 @@ def sums_by_word(words: list[bytes], table: np.ndarray) -> np.ndarray:
 
 
 def squared_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Train a linear support vector machine by Newton's method; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.diag([*np.ones(x.shape[1] - 1), 1e-6])
-    weights = np.zeros(x.shape[1])
+    """Train a linear support vector machine by Newton's method; the last weight is the bias.
+
+    Rows with cost 0 are left out.
+    """
+    ridge = np.diag([*np.ones(x.shape[1]), 1e-6])
+    weights = np.zeros(len(ridge))
     for _ in range(20):
-        inside = y * (x @ weights) < 1
-        scaled = x[inside] * cost[inside, None]
-        new = np.linalg.solve(ridge + scaled.T @ x[inside], scaled.T @ y[inside])
+        curve, pull = ridge.copy(), np.zeros(len(ridge))
+        for i in range(0, len(x), ROWS_AT_ONCE):
+            part, sign = x[i : i + ROWS_AT_ONCE], y[i : i + ROWS_AT_ONCE]
+            part = np.hstack([part, np.ones((len(part), 1))])
+            inside = (sign * (part @ weights) < 1) & (cost[i : i + ROWS_AT_ONCE] > 0)
+            scaled = part[inside] * cost[i : i + ROWS_AT_ONCE][inside, None]
+            curve += scaled.T @ part[inside]
+            pull += scaled.T @ sign[inside]
+        new = np.linalg.solve(curve, pull)
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -167,11 +176,15 @@ def train_toxicity(
     basis = np.ascontiguousarray(spectra.T @ (vectors[:, kept] / np.sqrt(values[kept])), np.float32)
 
     features = sums_by_word(words, basis)
-    x = np.add.reduceat(features[flat], starts).astype(float)
+    x = np.zeros((len(starts), features.shape[1]), np.float32)
+    for i in range(0, len(starts), ROWS_AT_ONCE):
+        part = starts[i : i + ROWS_AT_ONCE]
+        end = part[-1] + lengths[i + len(part) - 1]
+        x[i : i + len(part)] = np.add.reduceat(features[flat[part[0] : end]], part - part[0])
     used = np.ones(len(y), bool)
     for _ in range(TRAINING_ROUNDS):
         rare = (y[used] < 0).sum() / (y[used] > 0).sum()
-        plane = squared_hinge(x[used], y[used], np.where(y[used] > 0, rare, 1.0))
+        plane = squared_hinge(x, y, np.where(y > 0, rare, 1.0) * used)
         margin = x @ plane[:-1] + plane[-1]
         best = np.full(len(texts), -np.inf)
         np.maximum.at(best, owners, margin)
