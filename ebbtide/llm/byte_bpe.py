@@ -29,14 +29,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ebbtide.llm.blocks import Numbering, Slices, in_blocks
+from ebbtide.llm.blocks import MAX_WORDS, Numbering, Slices, in_blocks
 
 # The pre-token pattern that belongs to byte-level BPE vocabularies.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# A worker forgets its pieces when it has seen this many different ones.
-MAX_PIECES = 1_000_000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -195,7 +193,7 @@ class ByteBpe:
 
     def numbers(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Each text as numbers of pieces, whose token ids are in `ids` afterwards."""
-        if len(self.pieces) > MAX_PIECES:
+        if len(self.pieces) > MAX_WORDS:
             self.forget()
         texts = list(texts)
         found = [self.pieces.numbers(self.cut(text)) for text in texts]
@@ -235,7 +233,7 @@ class ByteBpe:
 
 @cache
 def load_bpe(path: str) -> ByteBpe:
-    """One vocabulary for each worker process, kept between tasks."""
+    """One vocabulary for each worker process, kept between tasks without the pieces."""
     return ByteBpe(path)
 
 
@@ -257,6 +255,7 @@ def with_token_ids(
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))],
                 names=schema.names,
             )
+        bpe.forget()
 
     return df.mapInArrow(encode, schema)
 
@@ -309,5 +308,6 @@ def round_trip_digests(
                  pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
                 names=schema.names,
             )
+        bpe.forget()
 
     return df.select(key, text).mapInArrow(digest, schema)

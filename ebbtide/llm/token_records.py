@@ -27,13 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbtide.llm.blocks import Numbering, Slices, in_blocks
+from ebbtide.llm.blocks import MAX_WORDS, Numbering, Slices, in_blocks
 from ebbtide.llm.byte_bpe import byte_alphabet
 from ebbtide.llm.crc32c import crc32c, masked
 from ebbtide.llm.files import create_file, open_file
-
-# A worker forgets its words when it has seen this many different ones.
-MAX_WORDS = 1_000_000
 WORDS_AT_ONCE = 50_000
 FRAME = np.dtype([("length", "<u8"), ("crc", "<u4")])
 

@@ -114,6 +114,7 @@ def with_token_trees(
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in fields), tree_column(trees)], names=schema.names
             )
+        bpe.forget()
 
     return df.mapInArrow(build, schema)
 
@@ -170,5 +171,6 @@ def apply_edits(
                 [*(new.get(f.name, batch.column(f.name)) for f in kept), pa.array(recounted)],
                 names=schema.names,
             )
+        bpe.forget()
 
     return df.mapInArrow(edit, schema)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbtide.llm.blocks import Numbering, in_blocks, texts_of
+from ebbtide.llm.blocks import MAX_WORDS, Numbering, in_blocks, texts_of
 
 # Offsets of a subsequence's second and third character, and how many are skipped.
 SUBSEQUENCES = [(1, 2, 0), (1, 3, 1), (2, 3, 1), (1, 4, 2), (2, 4, 2), (3, 4, 2)]
@@ -43,9 +43,7 @@ LANDMARKS = 128
 MAX_TOXIC, MAX_CLEAN = 800, 1600
 TRAINING_ROUNDS = 4
 ROWS_AT_ONCE = 1000
-# A task forgets its words when it has seen this many different ones.
-MAX_WORDS = 1_000_000
-
+WORDS_AT_ONCE = 20_000
 
 def words_of(text: bytes) -> list[bytes]:
     """The lower-case words of a UTF-8 text; letters spaced apart make one word."""
@@ -129,8 +127,12 @@ class ToxicityModel:
     bias: float
 
     def word_evidence(self, words: list[bytes]) -> np.ndarray:
-        hashes, weights, owners = subsequences(words)
-        return np.bincount(owners, self.weights[hashes] * weights, len(words))
+        found = [np.zeros(0)]
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i : i + WORDS_AT_ONCE]
+            hashes, weights, owners = subsequences(part)
+            found.append(np.bincount(owners, self.weights[hashes] * weights, len(part)))
+        return np.concatenate(found)
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.bias, -700, 700)))
