@@ -35,6 +35,7 @@ from ebbtide.llm.blocks import MAX_WORDS, Numbering, Slices, in_blocks
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+PIECES_AT_ONCE = 50_000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -207,8 +208,11 @@ class ByteBpe:
 
     def describe(self) -> None:
         """Encode the pieces that are new."""
-        if not (new := self.pieces.new):
-            return
+        for i in range(0, len(self.pieces.new), PIECES_AT_ONCE):
+            self.describe_some(self.pieces.new[i : i + PIECES_AT_ONCE])
+        self.pieces.new = []
+
+    def describe_some(self, new: list[str]) -> None:
         split = [PRE_TOKEN.findall(key[1:] if key[:1] == " " else " " + key) for key in new]
         pre_tokens = Numbering()
         numbers = pre_tokens.numbers(list(chain.from_iterable(split)))
@@ -220,7 +224,6 @@ class ByteBpe:
         self.ids.add(encoded.take(numbers), np.diff(ends, prepend=0))
         in_space = np.fromiter((not key or key[-1].isspace() for key in new), bool, len(new))
         self.ends_in_space = np.concatenate([self.ends_in_space, in_space])
-        self.pieces.new = []
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text, as unsigned 32-bit integers."""

@@ -44,6 +44,7 @@ MAX_TOXIC, MAX_CLEAN = 800, 1600
 TRAINING_ROUNDS = 4
 ROWS_AT_ONCE = 1000
 WORDS_AT_ONCE = 20_000
+SENTENCES_AT_ONCE = 10_000
 
 def words_of(text: bytes) -> list[bytes]:
     """The lower-case words of a UTF-8 text; letters spaced apart make one word."""
@@ -177,12 +178,18 @@ def train_toxicity(
     kept = values > 1e-4
     basis = np.ascontiguousarray(spectra.T @ (vectors[:, kept] / np.sqrt(values[kept])), np.float32)
 
-    features = sums_by_word(words, basis)
-    x = np.zeros((len(starts), features.shape[1]), np.float32)
-    for i in range(0, len(starts), ROWS_AT_ONCE):
-        part = starts[i : i + ROWS_AT_ONCE]
+    x = np.zeros((len(starts), basis.shape[1]), np.float32)
+    for i in range(0, len(starts), SENTENCES_AT_ONCE):
+        part = starts[i : i + SENTENCES_AT_ONCE]
         end = part[-1] + lengths[i + len(part) - 1]
-        x[i : i + len(part)] = np.add.reduceat(features[flat[part[0] : end]], part - part[0])
+        different, inverse = np.unique(flat[part[0] : end], return_inverse=True)
+        sums = sums_by_word([words[w] for w in different], basis)
+        for j in range(0, len(part), ROWS_AT_ONCE):
+            some = part[j : j + ROWS_AT_ONCE] - part[0]
+            stop = some[-1] + lengths[i + j + len(some) - 1]
+            x[i + j : i + j + len(some)] = np.add.reduceat(
+                sums[inverse[some[0] : stop]], some - some[0]
+            )
     used = np.ones(len(y), bool)
     for _ in range(TRAINING_ROUNDS):
         rare = (y[used] < 0).sum() / (y[used] > 0).sum()
@@ -193,7 +200,7 @@ def train_toxicity(
         # A toxic document has at least one toxic sentence.
         used = (y < 0) | (margin > 0) | (margin == best[owners])
     model = ToxicityModel(basis @ plane[:-1], 1.0, 0.0)
-    evidence = features @ plane[:-1]
+    evidence = model.word_evidence(words)
     by_text = np.split(flat, np.cumsum(np.bincount(owners, lengths, len(texts)))[:-1].astype(int))
     found = np.array([document_evidence(evidence[numbers]) for numbers in by_text])
     model.slope, model.bias = logistic(found, labels)
