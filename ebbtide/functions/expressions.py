@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.functions.schemas import (
-    CORRUPT_RECORD,
     COUNTED_TYPES,
-    ENVELOPE_CHECKED,
+    ENVELOPE,
     SCORE_WEIGHTS,
 )
 
@@ -27,7 +26,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # A 64-bit id written as decimal digits, optionally negative when it came
 # from a JSON number.
-_ID_PATTERN = r"^-?[0-9]+$"
+_ID_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -98,44 +97,36 @@ def momentum_delta() -> Column:
     )
 
 
-def is_json_object(text: str | Column, decoded: Column | None = None) -> Column:
-    """True when the text is exactly one JSON object.
-
-    Truncated or invalid JSON, empty text, `null`, arrays, bare values and
-    text that starts with a byte-order mark are all false.  Given the
-    `decode_event` result of the same text, a cleanly parsed text that opens
-    with `{` is accepted without parsing it again; only the rare suspect
-    texts are re-checked.
-    """
-    t = _col(text)
-    full_check = F.coalesce(F.json_object_keys(t).isNotNull(), F.lit(False))
-    if decoded is None:
-        return full_check
-    clean = decoded[CORRUPT_RECORD].isNull() & t.rlike(r"^\s*\{")
-    return F.when(clean, F.lit(True)).otherwise(full_check)
+# JSON as its standard has it: double quotes, and no NaN or infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_event(text: str | Column, schema: StructType = ENVELOPE_CHECKED) -> Column:
-    """Parse event JSON text with the fixed envelope (no inference).
+def parse_json_list(text: str | Column, item: str) -> Column:
+    """Parse the values that a text holds, separated by commas; NULL if it is not JSON.
 
-    The struct also carries `_corrupt_record`, the text of a record that
-    could not be read whole.  A narrower `schema` skips members not needed.
+    Unlike a parse of the bare text, this fails when anything follows a value.
     """
-    return F.from_json(_col(text), schema, {"columnNameOfCorruptRecord": CORRUPT_RECORD})
+    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{item}>", STRICT_JSON)
 
 
 def with_decoded(
-    df: DataFrame, text_col: str, out_col: str = "ev", schema: StructType = ENVELOPE_CHECKED
+    df: DataFrame, text_col: str, out_col: str = "ev", schema: StructType = ENVELOPE
 ) -> DataFrame:
-    """Add `decode_event(text_col)` as `out_col`, parsed exactly once per row.
+    """Add the event in a JSON text, NULL unless the text is exactly one JSON object.
 
-    The struct is produced by a one-element `explode`, which Catalyst cannot
-    push predicates through.  Without it, a filter on decoded fields (such as
-    "is a valid event") is pushed below the projection with the parse
-    inlined, and every record is parsed once for the filter and again for
-    the output.
+    Truncated or invalid JSON, text that is not UTF-8, arrays, bare values,
+    several objects and text around an object all give NULL.  Each text is
+    parsed once: Catalyst can't push predicates through a one-element
+    `explode`, and would else parse again for a filter on decoded fields.
     """
-    return df.withColumn(out_col, F.explode(F.array(decode_event(text_col, schema))))
+    parsed = F.explode(F.array(parse_json_list(text_col, schema.simpleString())))
+    text = F.col(text_col)
+    is_object = text.rlike(r"\A\s*\{") & F.is_valid_utf8(text) & (F.size("_parsed") == 1)
+    return (
+        df.withColumn("_parsed", parsed)
+        .withColumn(out_col, F.when(is_object, F.col("_parsed")[0]))
+        .drop("_parsed")
+    )
 
 
 def iso_text(ts: str | Column) -> Column:

@@ -42,19 +42,13 @@ ENVELOPE = T.StructType(
     ]
 )
 
-# The envelope plus the text of records the parser could not read whole.
-CORRUPT_RECORD = "_corrupt_record"
-ENVELOPE_CHECKED = T.StructType(
-    list(ENVELOPE.fields) + [T.StructField(CORRUPT_RECORD, T.StringType())]
-)
-
 # The members the live path reads (no payload or actor), so the parser does
 # not re-serialise large payload objects it would throw away.
-ENVELOPE_KEYS_CHECKED = T.StructType(
+ENVELOPE_KEYS = T.StructType(
     [
         f
-        for f in ENVELOPE_CHECKED.fields
-        if f.name in ("id", "type", "repo", "created_at", CORRUPT_RECORD)
+        for f in ENVELOPE.fields
+        if f.name in ("id", "type", "repo", "created_at")
     ]
 )
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
 from ebbtide.functions.schemas import BRONZE_COLUMNS, EVENT_TYPES
-from ebbtide.operators.joins import broadcast_if_small
 
 
 def filter_event_types(events: DataFrame, types: list[str] | None = None) -> DataFrame:
@@ -39,13 +38,14 @@ def restrict_to(
 
     By default each event is kept once however often its name is listed (a
     semi-join).  `keep_duplicates=True` joins against every listed line, so
-    an event repeats once per line naming it.  The name list is broadcast
-    after a size check; it also works as the static side of a stream join.
+    an event repeats once per line naming it.  Spark broadcasts the
+    name list while its size allows; it also works as the static side of a
+    stream join.
     """
-    small = broadcast_if_small(names.select(F.col("repo_name").alias(key)))
+    listed = names.select(F.col("repo_name").alias(key))
     if keep_duplicates:
-        return events.join(small, key, "inner")
-    return events.join(small, key, "left_semi")
+        return events.join(listed, key, "inner")
+    return events.join(listed, key, "left_semi")
 
 
 def with_event_times(events: DataFrame, text_col: str = "created_at") -> DataFrame:

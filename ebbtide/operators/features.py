@@ -86,24 +86,22 @@ def dense_counts(counts: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Zero-filled weekly counts from each repository's first week to `as_of`.
 
     The NULL week and weeks that do not end by `as_of` are dropped.  Each
-    repository's calendar is generated with `sequence` (its length is the
-    number of weeks, independent of event volume) and left-joined with the
-    sparse counts; both sides are post-aggregation rows.
+    week's row also stands for the silent weeks up to the repository's next
+    row, so the counts are read once and joined with nothing.
     """
     last_week = last_complete_week(as_of)
     sparse = counts.filter(F.col("week_start").isNotNull() & (F.col("week_start") <= last_week))
-    first = sparse.groupBy("repo_name").agg(F.min("week_start").alias("first_week"))
-    calendar = first.select(
-        "repo_name",
-        F.explode(
-            F.sequence(F.col("first_week"), last_week, F.expr("INTERVAL 7 DAYS"))
-        ).alias("week_start"),
+    week = F.expr("INTERVAL 7 DAYS")
+    following = F.lead("week_start").over(Window.partitionBy("repo_name").orderBy("week_start"))
+    last = F.coalesce(F.col("following") - week, last_week)
+    filled = sparse.withColumn("following", following).withColumn(
+        "week", F.explode(F.sequence(F.col("week_start"), last, week))
     )
-    filled = calendar.join(sparse, ["repo_name", "week_start"], "left")
+    counted = F.col("week") == F.col("week_start")
     return filled.select(
         "repo_name",
-        "week_start",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in COUNT_COLUMNS],
+        F.col("week").alias("week_start"),
+        *[F.when(counted, F.col(c)).otherwise(0).cast("bigint").alias(c) for c in COUNT_COLUMNS],
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
-from ebbtide.functions.schemas import ENVELOPE_KEYS_CHECKED, LIVE_TABLE
+from ebbtide.functions.schemas import ENVELOPE_KEYS, LIVE_TABLE
 
 ORDER_COLUMNS = ["msg_ts", "msg_partition", "msg_offset"]
 LIVE_COLUMNS = [f.name for f in LIVE_TABLE.fields]
@@ -37,10 +37,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     with_text = X.with_decoded(
-        messages.withColumn("text", text), "text", schema=ENVELOPE_KEYS_CHECKED
+        messages.withColumn("text", text), "text", schema=ENVELOPE_KEYS
     )
     ev = F.col("ev")
-    obj = X.is_json_object("text", ev)
+    obj = ev.isNotNull()
     return with_text.select(
         *[c for c in messages.columns if c not in ("value", "ev")],
         "text",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
-from ebbtide.operators.joins import broadcast_if_small
 
 
 def unparsed_timestamps(archive: DataFrame) -> DataFrame:
@@ -32,8 +31,8 @@ def case_variant_names(archive: DataFrame, watched: DataFrame) -> DataFrame:
     broadcast semi-join on the small list), then counted per exact name, so
     only near-misses reach the aggregation shuffle.
     """
-    lowered = broadcast_if_small(
-        watched.select(F.col("repo_name").alias("watched_name"), F.lower("repo_name").alias("lname"))
+    lowered = watched.select(
+        F.col("repo_name").alias("watched_name"), F.lower("repo_name").alias("lname")
     )
     names = archive.select(F.col("repo.name").alias("repo_name")).filter(
         F.col("repo_name").isNotNull()
@@ -42,6 +41,6 @@ def case_variant_names(archive: DataFrame, watched: DataFrame) -> DataFrame:
         lowered.select("lname").distinct(), "lname", "left_semi"
     )
     counted = near.groupBy("repo_name", "lname").agg(F.count(F.lit(1)).alias("n_events"))
-    exact = broadcast_if_small(watched.select("repo_name"))
+    exact = watched.select("repo_name")
     misses = counted.join(exact, "repo_name", "left_anti")
     return misses.join(lowered, "lname").select("repo_name", "watched_name", "n_events")

@@ -38,11 +38,13 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 ROWS_PER_PARTITION = 200_000
 
 
-def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training(
+    spark: SparkSession, data_dir: str, rows_per_partition: int = ROWS_PER_PARTITION
+) -> DataFrame:
     checkpoint_root(spark)
     rows = rk.training_rows(_labelled(spark, data_dir)).checkpoint(eager=True)
     n = rows.count()
-    return rows.coalesce(max(1, -(-n // ROWS_PER_PARTITION)))
+    return rows.coalesce(max(1, -(-n // rows_per_partition)))
 
 
 ABANDONMENT_LABELS_SQL = with_ctes(

@@ -9,6 +9,7 @@ tests and single-machine runs.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only if unset."""
+    """The shared checkpoint folder; a fresh local one if unset and Spark runs in one process."""
     try:
         sc = spark.sparkContext
     except Exception:
@@ -34,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if sc is None or not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ebbtide-")
     if sc is None:
         return root.rstrip("/")
@@ -65,11 +68,3 @@ def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, before)
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    """The cluster's default parallelism, when the session exposes it."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None

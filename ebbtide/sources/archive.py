@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "line",
-        X.is_json_object("line", F.col("ev")).alias("is_object"),
+        F.col("ev").isNotNull().alias("is_object"),
         "ev",
     )
 

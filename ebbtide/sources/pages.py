@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
-from ebbtide.functions.schemas import ENVELOPE_KEYS_CHECKED
+from ebbtide.functions.schemas import ENVELOPE_KEYS
 
 
 def expand_pages(pages: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def expand_pages(pages: DataFrame) -> DataFrame:
     envelope does not name survive a relay.  Non-200 pages, NULL bodies and
     bodies that are not JSON arrays give no rows.  Works on streams too.
     """
-    body = F.col("body")
-    elements = F.when(body.rlike(r"^\s*\["), F.from_json(body, "array<string>"))
-    exploded = pages.filter(F.col("status") == 200).select(
-        "repo_name",
-        "polled_at",
-        F.posexplode(elements).alias("position", "value"),
+    arrays = F.when(F.col("body").rlike(r"\A\s*\["), X.parse_json_list("body", "array<string>"))
+    exploded = (
+        pages.filter(F.col("status") == 200)
+        .select("repo_name", "polled_at", F.explode(F.array(arrays)).alias("arrays"))
+        .filter(F.size("arrays") == 1)
+        .select("repo_name", "polled_at", F.posexplode(F.col("arrays")[0]).alias("position", "value"))
     )
-    decoded = X.with_decoded(exploded, "value", schema=ENVELOPE_KEYS_CHECKED)
+    decoded = X.with_decoded(exploded, "value", schema=ENVELOPE_KEYS)
     ev = F.col("ev")
     return decoded.select(
         "repo_name",

@@ -76,6 +76,7 @@ def relay_batch(
     topic_path: str,
     failures_path: str,
     metrics_path: str | None = None,
+    topic_partitions: int = TOPIC_PARTITIONS,
 ) -> None:
     """Relay one micro-batch of pages exactly once.
 
@@ -104,7 +105,7 @@ def relay_batch(
             seen_rows = new.select("id", "first_polled_at").sortWithinPartitions("id")
             log.write_partition(seen_rows.observe(new_obs, count), seen_path, key)
             published = rl.publishable(new, watched)
-            messages = to_messages(published, batch_id).observe(sent_obs, count)
+            messages = to_messages(published, batch_id, topic_partitions).observe(sent_obs, count)
             log.write_partition(messages, topic_path, key)
             new.unpersist()
         finally:
@@ -126,10 +127,12 @@ def start_relay(
     available_now: bool = True,
     metrics_path: str | None = None,
     partitions: int | None = None,
+    topic_partitions: int = TOPIC_PARTITIONS,
 ) -> StreamingQuery:
     """Start the relay query over a stream of poll pages.
 
-    `partitions` sets the shuffle partitions of the per-batch jobs.
+    `partitions` sets the shuffle partitions of the per-batch jobs, and
+    `topic_partitions` over how many partitions the topic is published.
     """
     spark = pages.sparkSession
     token = log.run_token(spark, checkpoint)
@@ -145,6 +148,7 @@ def start_relay(
             topic_path,
             failures_path,
             metrics_path,
+            topic_partitions,
         )
 
     writer = pages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

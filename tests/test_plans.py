@@ -48,8 +48,8 @@ def test_watchlist_is_broadcast(spark, sf001):
 
 def test_features_use_two_shuffles_and_partitioned_window(spark, sf001):
     text = _formatted(batch.weekly_features(spark, sf001))
-    assert text.count("Exchange hashpartitioning") + text.count("Exchange (") >= 1
-    assert "partitionBy" not in text or "Window" in text
+    assert len(re.findall(r"^\(\d+\) Exchange$", text, re.MULTILINE)) == 2
+    assert "Window" in text
     assert "SinglePartition" not in text
 
 
