@@ -1,9 +1,9 @@
 """Toxic texts by a string-kernel classifier with Nyström landmarks.
 
 Two words are alike when they share subsequences of three characters, where
-characters skipped in between lower the weight.  So an insult is still known
-with letters inserted, left out or spaced apart.  A sentence is the sum of its
-words.  The kernel is only worked out against a set of landmark words; in the
+characters skipped in between lower the weight and punctuation doesn't count.
+So an insult is still known with letters inserted, left out or spaced apart.  A
+sentence is the sum of its words.  The kernel is only worked out against a set of landmark words; in the
 space they span, a linear support vector machine is trained on sentences that
 carry their document's label.  As most sentences of a toxic document are
 harmless, it is trained again on those that it finds toxic.
@@ -57,7 +57,7 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
     Weights are scaled by word, so that long words don't weigh more.
     """
-    marked = [b"^" + word.strip(PUNCTUATION) + b"$" for word in words]
+    marked = [b"^" + word.translate(None, PUNCTUATION) + b"$" for word in words]
     lengths = np.fromiter(map(len, marked), np.int64, len(marked))
     chars = np.frombuffer(b"".join(marked), np.uint8).astype(np.uint32)
     word = np.repeat(np.arange(len(words)), lengths)
@@ -149,7 +149,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Train on whole texts with labels 0 and 1."""
     labels = np.array(toxic, int)
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(set(toxic)) < 2 or not any(text.split() for text in texts):
         rate = float(labels.mean()) if len(labels) else 0.0
         return ToxicityModel(np.zeros(HASHES), 0.0, 750.0 * (2 * rate - 1))
     vocabulary = Numbering()
