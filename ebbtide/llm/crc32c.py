@@ -32,7 +32,7 @@ SHIFT = _after_zeros(WIDTH)
 
 
 def crc32c(records: list[bytes]) -> np.ndarray:
-    """The checksum of each record; a record has at least four bytes.
+    """The checksum of each record.
 
     Records are cut into rows of equal width, all rows are summed up together,
     and the rows of each record are then joined in order.
@@ -44,7 +44,7 @@ def crc32c(records: list[bytes]) -> np.ndarray:
     for record, end, length in zip(records, (ends * WIDTH).tolist(), lengths.tolist(), strict=True):
         padded[end - length : end] = np.frombuffer(record, np.uint8)
         # Starting from all ones equals inverting the first four bytes.
-        padded[end - length : end - length + 4] ^= 255
+        padded[end - length : min(end, end - length + 4)] ^= 255
     crc = np.zeros(len(padded) // WIDTH, np.uint32)
     for column in np.ascontiguousarray(padded.reshape(-1, WIDTH).T):
         crc = TABLE[(crc ^ column) & 255] ^ crc >> 8
@@ -56,6 +56,9 @@ def crc32c(records: list[bytes]) -> np.ndarray:
         t = total[active]
         total[active] = (SHIFT[0][t & 255] ^ SHIFT[1][t >> 8 & 255] ^ SHIFT[2][t >> 16 & 255]
                          ^ SHIFT[3][t >> 24] ^ crc[starts[: len(active)] + step])
+    # Shorter records leave a part of the ones unused.
+    short = lengths < 4
+    total[short] ^= np.uint32(0xFFFFFFFF) >> (8 * lengths[short]).astype(np.uint32)
     return ~total
 
 

@@ -3,7 +3,8 @@
 Each record file holds records in ascending key order.  A record is framed as
 in TFRecord files: its length (unsigned 64-bit), the masked CRC-32C of that
 length, the data, and the masked CRC-32C of the data, all little-endian.  The
-data are the token ids as unsigned 32-bit integers.  Beside the record files
+data are the token ids as unsigned integers of 16 bits, or of 32 if the
+vocabulary needs them.  Beside the record files
 lies `index`, a Parquet table that says where each record is, so a reader can
 fetch records in any order, such as a shuffled one.
 
@@ -153,22 +154,24 @@ def write_token_records(
         encoder = load_tokenizer(tokenizer)
         number = TaskContext.get().partitionId()
         name = f"part-{number:05d}-{uuid.uuid4().hex}.tfrecord"
-        end, offset, tokens, out = np.array([end_id], "<u4").tobytes(), 0, 0, None
+        kind = np.dtype("<u2" if max(end_id, len(encoder.ends_word) - 1) < 1 << 16 else "<u4")
+        end, offset, tokens, out = np.array([end_id], kind).tobytes(), 0, 0, None
         try:
             for batch in in_blocks(batches, text):
                 out = out or create_file(f"{folder}/{name}")
                 texts = [t or b"" for t in batch.column(text).to_pylist()]
-                records = [ids.astype("<u4").tobytes() + end for ids in encoder.encode(texts)]
+                records = [ids.astype(kind).tobytes() + end for ids in encoder.encode(texts)]
                 for framed in frames(records):
                     out.write(framed)
                 sizes = np.fromiter(map(len, records), np.int64, len(records))
                 starts = offset + np.cumsum(sizes + 16) - sizes - 4
-                before = tokens + (np.cumsum(sizes) - sizes) // 4
-                offset, tokens = int(starts[-1] + sizes[-1]) + 4, tokens + int(sizes.sum()) // 4
+                counts = sizes // kind.itemsize
+                before = tokens + np.cumsum(counts) - counts
+                offset, tokens = int(starts[-1] + sizes[-1]) + 4, tokens + int(counts.sum())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(key), pa.array([number] * len(sizes), pa.int32()),
                      pa.array([name] * len(sizes)), pa.array(starts), pa.array(sizes),
-                     pa.array(sizes // 4), pa.array(before)],
+                     pa.array(counts), pa.array(before)],
                     names=schema.names,
                 )
         finally:
@@ -200,8 +203,9 @@ def read_index(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFra
 def read_token_records(index: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
     """Fetch the records that rows of the index point to, in the rows' order.
 
-    Returns the key, `start`, `n_tokens` and `ids`: the record's data.  A
-    record whose frame or checksums don't fit raises an error.
+    Returns the key, `start`, `n_tokens` and `ids`: the token ids as
+    little-endian unsigned 32-bit integers.  A record whose frame or checksums
+    don't fit raises an error.
     """
     schema = T.StructType([
         *(index.schema[c] for c in (key, "start", "n_tokens")), T.StructField("ids", T.BinaryType())
@@ -229,8 +233,10 @@ def read_token_records(index: DataFrame, folder: str, key: str = "doc_id") -> Da
                     and (np.frombuffer(b"".join(feet), "<u4") == masked(crc32c(records))).all()
                 ):
                     raise ValueError(f"{folder}/{name} holds a damaged record")
+                ids = [np.frombuffer(r, f"<u{len(r) // n}").astype("<u4").tobytes() for r, n in
+                       zip(records, part.column("n_tokens").to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in (key, "start", "n_tokens")), pa.array(records)],
+                    [*(part.column(c) for c in (key, "start", "n_tokens")), pa.array(ids)],
                     names=schema.names,
                 )
 

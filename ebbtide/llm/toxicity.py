@@ -3,10 +3,10 @@
 Two words are alike when they share subsequences of three characters, where
 characters skipped in between lower the weight and punctuation doesn't count.
 So an insult is still known with letters inserted, left out or spaced apart.  A
-sentence is the sum of its words.  The kernel is only worked out against a set of landmark words; in the
-space they span, a linear support vector machine is trained on sentences that
-carry their document's label.  As most sentences of a toxic document are
-harmless, it is trained again on those that it finds toxic.
+sentence is the sum of its words.  The kernel is only worked out against a set
+of landmark words; in the space they span, a linear support vector machine is
+trained on sentences that carry their document's label.  As most sentences of a
+toxic document are harmless, it is trained again on those that it finds toxic.
 
 The trained machine gives each subsequence a weight, so scoring a word takes
 one look-up for each of its subsequences.  A document's score rests on its two

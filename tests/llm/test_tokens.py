@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -69,7 +68,7 @@ def test_damaged_records_are_noticed(spark, documents, scratch):
 
 def test_crc32c_is_the_standard_one():
     assert crc32c([b"123456789", b"\0" * 32]).tolist() == [0xE3069283, 0x8A9136AA]
-    assert zlib.crc32(b"123456789") != 0xE3069283
+    assert crc32c([b"", b"a", b"abc"]).tolist() == [0, 0xC1D04330, 0x364B3FB7]
 
 
 def test_edited_trees_count_like_a_new_encoding(spark):
