@@ -188,7 +188,10 @@ def write_token_records(
 
 
 def read_index(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """The offset index, with `start`: the number of tokens in all records before."""
+    """The offset index, with `start`: the number of tokens in all records before.
+
+    Its partitions follow the record files, so that each task reads one stretch.
+    """
     index = spark.read.parquet(f"{folder}/index")
     # One row for each record file.
     files = index.groupBy("file_no").agg(F.sum("n_tokens").alias("tokens"))
@@ -197,7 +200,7 @@ def read_index(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFra
     return index.join(first, "file_no").select(
         key, (F.col("first") + F.col("tokens_before")).alias("start"), "n_tokens",
         "file", "offset", "size",
-    )
+    ).repartitionByRange(max(1, len(index.inputFiles())), "start")
 
 
 def read_token_records(index: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
