@@ -6,7 +6,8 @@
         --option kafka.bootstrap.servers=host:9092 --table s3a://b/live \\
         --checkpoint s3a://b/checkpoints/ingest --rejects s3a://b/live_rejects
     spark-submit ebbtide/cli.py relay  --pages s3a://b/poll_pages --watchlist ... \\
-        --out s3a://b/relay --checkpoint s3a://b/checkpoints/relay
+        --out s3a://b/relay --checkpoint s3a://b/checkpoints/relay \\
+        --publish-to <topic> --publish-option kafka.bootstrap.servers=host:9092
 
 `batch` runs once.  `ingest` and `relay` run until stopped, or process what
 is available and stop with `--available-now`.
@@ -70,6 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     relay.add_argument("--out", required=True, help="folder for topic, seen ids and reports")
     relay.add_argument("--checkpoint", required=True)
     relay.add_argument("--available-now", action="store_true")
+    relay.add_argument("--publish-to", help="topic or folder that published events are also sent to")
+    relay.add_argument("--publish-format", default="kafka")
+    relay.add_argument("--publish-option", action="append", default=[], metavar="KEY=VALUE")
     return parser
 
 
@@ -125,7 +129,22 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         available_now=args.available_now,
         metrics_path=f"{out}/metrics",
     )
-    query.awaitTermination()
+    if args.available_now or not args.publish_to:
+        query.awaitTermination()
+    if args.publish_to:
+        sent = st.publish_events(
+            st.read_event_stream(spark, topic),
+            args.publish_to,
+            f"{args.checkpoint.rstrip('/')}-publish",
+            args.publish_format,
+            _options(args.publish_option),
+            args.available_now,
+        )
+        if args.available_now:
+            sent.awaitTermination()
+        else:
+            # Either stream ending ends the job.
+            spark.streams.awaitAnyTermination()
     return 0
 
 

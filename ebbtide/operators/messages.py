@@ -8,8 +8,9 @@ messages are quarantined with the first failing reason and never claim an id.
 
 "First" always means the earliest message by (msg_ts, msg_partition,
 msg_offset).  It is found with a `min` over a struct led by those columns:
-a hash aggregate with map-side partial aggregation, so an id delivered many
-times is collapsed before the shuffle instead of being sorted in one task.
+an aggregate with map-side partial aggregation, so an id delivered many times
+is collapsed before the shuffle.  The struct carries all other columns, so
+callers drop the JSON text first where they don't need it.
 """
 
 from __future__ import annotations

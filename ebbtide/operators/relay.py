@@ -19,10 +19,12 @@ PAGE_ORDER = ["polled_at", "repo_name", "position"]
 def first_sightings(page_events: DataFrame) -> DataFrame:
     """The first page event of each id, with how often the id was seen.
 
-    One hash aggregate with partial aggregation: the `min` of a struct led
-    by the page order picks the first sighting.
+    One aggregate with partial aggregation: the `min` of a struct led by the
+    page order picks the first sighting.  `page_events` may lack `value`, the
+    JSON text; then nothing has to carry it.
     """
-    first = F.min(F.struct(*PAGE_ORDER, "type", "event_repo_name", "created_at", "value"))
+    text = [c for c in ("value",) if c in page_events.columns]
+    first = F.min(F.struct(*PAGE_ORDER, "type", "event_repo_name", "created_at", *text))
     return (
         page_events.filter(F.col("id").isNotNull())
         .groupBy("id")
@@ -32,7 +34,7 @@ def first_sightings(page_events: DataFrame) -> DataFrame:
             F.col("f.type").alias("type"),
             F.col("f.event_repo_name").alias("repo_name"),
             F.col("f.created_at").alias("created_at"),
-            F.col("f.value").alias("value"),
+            *(F.col(f"f.{c}") for c in text),
             F.col("f.polled_at").alias("first_polled_at"),
             F.col("f.repo_name").alias("page_repo_name"),
             F.col("f.position").alias("position"),

@@ -88,7 +88,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = work_dir(spark, "stream-dedup")
     pages = inp.stream_table(spark, data_dir, "poll_pages")
-    firsts = rl.first_sightings(expand(pages)).select(
+    firsts = rl.first_sightings(expand(pages).drop("value")).select(
         "id", "type", "repo_name", "first_polled_at", "n_sightings"
     )
     sc.start_update_log(firsts, f"{base}/log", f"{base}/checkpoint").awaitTermination()
@@ -103,7 +103,7 @@ FORWARDED_COUNTS_SQL = with_ctes(
 
 def forwarded_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched repository, the events the relay publishes."""
-    firsts = rl.first_sightings(expand(_pages(spark, data_dir)))
+    firsts = rl.first_sightings(expand_pages(spark, data_dir))
     return rl.forwarded_counts(rl.publishable(firsts, inp.watched(spark, data_dir)))
 
 

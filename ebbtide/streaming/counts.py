@@ -2,9 +2,9 @@
 
 `start_hourly_counts` counts each event id once: it reads the first-sighting
 table written by the ingest stream (which already keeps only the first valid
-message of each id) as a second stream and keeps running counts per
-repository and hour in state, logging changed totals per trigger.  There is no watermark, so late events still
-update their hour.  `start_recent_activity` is the sliding-window indicator
+message of each id) as a second stream and stores counts per repository, hour
+and ingest batch.  There is no watermark, so late events still update their
+hour.  `start_recent_activity` is the sliding-window indicator
 on event time, which does use a lateness bound.
 """
 
@@ -31,13 +31,14 @@ HOURLY = T.StructType(
 
 
 def hourly_counts(firsts: DataFrame) -> DataFrame:
-    """Counted-type first sightings with a repository and time, per hour."""
+    """Counted-type first sightings with a repository and time, per ingest batch and hour."""
     kept = firsts.filter(
         F.col("event_type").isin(EVENT_TYPES)
         & F.col("repo_name").isNotNull()
         & F.col("created_at").isNotNull()
     )
-    return kept.groupBy("repo_name", X.hour_start("created_at").alias("hour_start")).agg(
+    hour = X.hour_start("created_at").alias("hour_start")
+    return kept.groupBy(log.BATCH_COLUMN, "repo_name", hour).agg(
         F.count(F.lit(1)).alias("n_events")
     )
 
@@ -52,22 +53,36 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Keep hourly counts over the first-sighting table as it grows.
 
-    The aggregation runs in update mode: each trigger appends only the
-    hours whose totals changed to a batch-partitioned log, and
-    `read_hourly_counts` keeps the newest total per hour.  State holds one
-    running count per repository and hour; a retried trigger rewrites its
-    own log partition, so nothing is double counted.
+    New files only say which ingest batches changed.  Those are counted as a
+    whole, and their counts replace earlier ones of the same batch.  So a
+    batch that was ingested again is not counted twice, and no state is kept.
     """
     schema = T.StructType(list(LIVE_TABLE.fields) + [T.StructField(log.BATCH_COLUMN, T.StringType())])
     firsts = (
-        spark.readStream.schema(schema).option("basePath", firsts_path).parquet(firsts_path)
+        spark.readStream.schema(schema).option("basePath", firsts_path)
+        # A batch that is ingested again replaces its files.
+        .option("ignoreMissingFiles", "true").parquet(firsts_path)
     )
-    return start_update_log(hourly_counts(firsts), counts_path, checkpoint, available_now, partitions)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(log.BATCH_COLUMN).distinct()
+        rows = log.read_table(spark, firsts_path, LIVE_TABLE)
+        counts = hourly_counts(rows.join(changed, log.BATCH_COLUMN, "left_semi"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            log.BATCH_COLUMN
+        ).parquet(counts_path)
+
+    writer = firsts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    with shuffle_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The current total of every repository and hour."""
-    return latest_rows(spark, counts_path, HOURLY, ["repo_name", "hour_start"])
+    counts = log.read_table(spark, counts_path, HOURLY)
+    return counts.groupBy("repo_name", "hour_start").agg(F.sum("n_events").alias("n_events"))
 
 
 def recent_activity_stream(

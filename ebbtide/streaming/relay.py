@@ -3,7 +3,7 @@
 Pages are read as a stream in poll order.  Each micro-batch expands its
 successful pages, counts failed polls per status, takes each id's first
 page event, drops ids already seen in earlier batches (a table of seen ids,
-bounded per batch by the batch's id range), remembers the new ids, and
+of which each batch reads the id ranges it touches), remembers the new ids, and
 publishes the new events of counted types for watched repositories.  The
 published message keeps the event's whole JSON text.  Every table is
 batch-partitioned, so a restart neither loses nor repeats events.
@@ -93,15 +93,9 @@ def relay_batch(
         log.write_partition(failures, failures_path, key)
         firsts = rl.first_sightings(expand_pages(batch)).persist()
         try:
-            bounds = firsts.agg(F.min("id"), F.max("id")).first()
-            if bounds[0] is None:
-                new = firsts
-            else:
-                seen = log.read_other_batches(spark, seen_path, SEEN_IDS, key).filter(
-                    F.col("id").between(bounds[0], bounds[1])
-                )
-                new = firsts.join(seen.select("id"), "id", "left_anti")
-            new = new.persist()
+            seen = log.read_other_batches(spark, seen_path, SEEN_IDS, key)
+            near = log.rows_near(seen, firsts).select("id")
+            new = firsts.join(near, "id", "left_anti").persist()
             seen_rows = new.select("id", "first_polled_at").sortWithinPartitions("id")
             log.write_partition(seen_rows.observe(new_obs, count), seen_path, key)
             published = rl.publishable(new, watched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pyarrow as pa
@@ -59,6 +60,10 @@ def test_ingest_and_relay_commands(spark, scratch):
         f"{scratch}/pages/p0.parquet",
     )
     relay = ["relay", "--pages", f"{scratch}/pages", "--watchlist", watchlist, "--out", f"{scratch}/relay",
-             "--checkpoint", f"{scratch}/rcp", "--available-now"]
+             "--checkpoint", f"{scratch}/rcp", "--available-now",
+             "--publish-to", f"{scratch}/sent", "--publish-format", "text"]
     assert cli.main(relay, spark) == 0
     assert sr.read_topic(spark, f"{scratch}/relay/topic").count() == 1
+    assert cli.main(relay, spark) == 0
+    sent = [json.loads(r.value)["id"] for r in spark.read.text(f"{scratch}/sent").collect()]
+    assert sent == ["1"]

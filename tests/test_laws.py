@@ -169,6 +169,6 @@ def test_held_out_auc_law(spark, sf001):
     held = risk.risk_model_training(spark, sf001).withColumn("label", F.col("label").cast("double"))
     counts = {r.label: r["count"] for r in held.groupBy("label").count().collect()}
     assert all(0.0 <= r.risk <= 1.0 for r in held.select("risk").collect())
-    if counts.get(0.0, 0) >= 20 and counts.get(1.0, 0) >= 20:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
-        assert auc >= 0.75
+    assert min(counts.get(0.0, 0), counts.get(1.0, 0)) >= 20
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(held)
+    assert auc >= 0.75

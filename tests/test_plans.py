@@ -53,6 +53,12 @@ def test_features_use_two_shuffles_and_partitioned_window(spark, sf001):
     assert "SinglePartition" not in text
 
 
+@pytest.mark.parametrize("fn,text", [(live.new_rows, "payload"), (relay.forwarded_counts, "value")])
+def test_first_per_id_carries_no_json_text(spark, sf001, fn, text):
+    keys = [line for line in _plan(fn(spark, sf001)).splitlines() if "partial_min" in line]
+    assert keys and not any(re.search(rf"\b{text}\b", line) for line in keys)
+
+
 def test_top_k_is_take_ordered(spark, sf001):
     text = _plan(reports.latest_activity(spark, sf001))
     assert "TakeOrderedAndProject" in text

@@ -54,6 +54,11 @@ def test_counts_sum_to_bronze_rows(spark, rows):
     assert total == bronze.count()
 
 
+def _hours(row) -> float:
+    """When an event of the list above happened, in UTC."""
+    return row[3] - {"+02:00": 2, "-07:30": -7.5}.get(row[4], 0)
+
+
 def _row_key(r):
     return (r.repo_name, r.week_start or dt.datetime.min)
 
@@ -73,15 +78,15 @@ def test_input_order_does_not_matter(spark, rows, rnd):
 def test_future_rows_never_change_past_features(spark, rows, cut_hours):
     cut = dt.datetime(2024, 1, 1) + dt.timedelta(hours=cut_hours)
     cut_week = cut - dt.timedelta(days=cut.weekday(), hours=cut.hour, minutes=cut.minute)
-    early = [r for r in rows if r[4] != "bad" and dt.datetime(2024, 1, 1) + dt.timedelta(hours=r[3]) < cut_week]
+    # Events without a readable time belong to no week, so they are part of both.
+    early = [r for r in rows if r[4] == "bad" or dt.datetime(2024, 1, 1) + dt.timedelta(hours=_hours(r)) < cut_week]
     names = _names(spark)
     full = feat.weekly_features(ev.to_bronze(_archive(spark, rows), names))
     part = feat.weekly_features(ev.to_bronze(_archive(spark, early), names))
     keep = f"week_start < timestamp'{cut_week:%Y-%m-%d %H:%M:%S}' and week_start is not null"
     old_full = {(r.repo_name, r.week_start): r for r in full.filter(keep).collect()}
     old_part = {(r.repo_name, r.week_start): r for r in part.filter(keep).collect()}
-    if not any(r[4] == "bad" for r in rows):
-        assert old_full == old_part
+    assert old_full == old_part
 
 
 message = st.tuples(st.integers(1, 30), st.sampled_from(TYPES[:3]), st.integers(0, 500))
