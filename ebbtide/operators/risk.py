@@ -42,7 +42,7 @@ def label_abandonment(dense: DataFrame, horizon: int = 4) -> DataFrame:
     )
 
 
-def assign_folds(repos: DataFrame) -> DataFrame:
+def assign_folds(repos: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per repository: `is_test` and `fold` (0..4, NULL when held out).
 
     Repositories are ordered by a hash of their name (name as tie-breaker)
@@ -52,7 +52,12 @@ def assign_folds(repos: DataFrame) -> DataFrame:
     (a fifth held out, each fold about a sixth) instead of varying like
     independent per-name hash buckets.  The ordering window runs over one
     row per repository, so it is bounded by the watchlist, not by events.
+
+    Names in `known`, an earlier assignment, keep their place, and only the
+    others are dealt out; so no repository moves from training to test.
     """
+    if known is not None:
+        return known.unionByName(assign_folds(repos.join(known, "repo_name", "left_anti")))
     order = Window.orderBy(F.xxhash64(F.lit("ebbtide-split"), F.col("repo_name")), "repo_name")
     ranked = repos.select("repo_name").withColumn("r", F.row_number().over(order) - 1)
     is_test = F.col("r") % N_FOLDS == 0
@@ -64,9 +69,9 @@ def assign_folds(repos: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(labelled: DataFrame) -> DataFrame:
+def training_rows(labelled: DataFrame, known_folds: DataFrame | None = None) -> DataFrame:
     """Labelled rows with NULL baselines as 0 and the repository's split."""
-    folds = assign_folds(labelled.select("repo_name").distinct())
+    folds = assign_folds(labelled.select("repo_name").distinct(), known_folds)
     filled = labelled.fillna(0.0, subset=["push_count_4wk_avg", "star_count_4wk_avg"])
     return filled.join(folds, "repo_name").select(
         "repo_name", "week_start", *FEATURE_COLUMNS, "label", "is_test", "fold"

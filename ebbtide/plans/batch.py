@@ -137,13 +137,16 @@ def bronze_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.read_bronze(spark, path, ["PushEvent", "PullRequestEvent"])
 
 
-def batch_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch run: bronze by type, then the gold table; returns gold."""
+def batch_weekly_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole batch run: bronze by type, then the gold table; returns gold.
+
+    A second run with the same `out_dir` replaces the tables of the first.
+    """
     result = run_batch_job(
         spark,
         archive_paths=[tb.table_path(data_dir, "archive_events")],
         watchlist_path=tb.table_path(data_dir, "watchlist"),
-        out_dir=work_dir(spark, "batch"),
+        out_dir=out_dir or work_dir(spark, "batch"),
         archive_format="parquet",
         watchlist_format="parquet",
     )

@@ -8,6 +8,7 @@ executor does not send the job back to the raw events.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,24 @@ ROWS_PER_PARTITION = 200_000
 
 
 def _training(
-    spark: SparkSession, data_dir: str, rows_per_partition: int = ROWS_PER_PARTITION
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+    known_folds: DataFrame | None = None,
 ) -> DataFrame:
     checkpoint_root(spark)
-    rows = rk.training_rows(_labelled(spark, data_dir)).checkpoint(eager=True)
+    rows = rk.training_rows(_labelled(spark, data_dir), known_folds).checkpoint(eager=True)
     n = rows.count()
     return rows.coalesce(max(1, -(-n // rows_per_partition)))
 
 
+def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> PipelineModel:
+    """The model saved in `model_dir`, or one trained now."""
+    if model_dir:
+        return PipelineModel.load(f"{model_dir}/model")
+    return rk.train_risk_model(_training(spark, data_dir).filter(~F.col("is_test")))
+
+
 ABANDONMENT_LABELS_SQL = with_ctes(
     _LABELLED_CTES,
     "SELECT repo_name, week_start, CAST(future_score = 0 AS INTEGER) AS label FROM labelled",
@@ -102,19 +113,28 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.cross_validate(_training(spark, data_dir))
 
 
-def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on training repositories, save the model, score held-out rows."""
-    rows = _training(spark, data_dir)
+def risk_model_training(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, earlier_dir: str | None = None
+) -> DataFrame:
+    """Train on training repositories, save the model, score held-out rows.
+
+    The model and the repositories' folds are saved in `model_dir`, which must
+    not hold a model yet.  With the folder of an earlier model, repositories
+    that it knew keep their folds.
+    """
+    known = spark.read.parquet(f"{earlier_dir}/folds") if earlier_dir else None
+    rows = _training(spark, data_dir, known_folds=known)
     model = rk.train_risk_model(rows.filter(~F.col("is_test")))
-    model.write().overwrite().save(work_dir(spark, "risk-model"))
+    model_dir = model_dir or work_dir(spark, "risk-model")
+    model.save(f"{model_dir}/model")
+    rows.select("repo_name", "is_test", "fold").distinct().write.parquet(f"{model_dir}/folds")
     held = rk.score(model, rows.filter(F.col("is_test")))
     return held.select("repo_name", "week_start", F.col("label").cast("int"), "risk")
 
 
-def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every repository's last complete week and rank those at risk."""
-    rows = _training(spark, data_dir)
-    model = rk.train_risk_model(rows.filter(~F.col("is_test")))
+    model = _model(spark, data_dir, model_dir)
     latest = inp.dense(spark, data_dir).filter(
         F.col("week_start") == feat.last_complete_week(AS_OF)
     )
@@ -164,10 +184,11 @@ def live_feature_rows(
     )
 
 
-def live_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_risk_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Score repositories from live 72-hour rates instead of completed weeks."""
-    rows = _training(spark, data_dir)
-    model = rk.train_risk_model(rows.filter(~F.col("is_test")))
+    model = _model(spark, data_dir, model_dir)
     live_rows = live_feature_rows(
         inp.table(spark, data_dir, "stored_events"), inp.dense(spark, data_dir)
     )

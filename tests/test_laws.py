@@ -15,6 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ebbtide.functions.schemas import COUNTED_TYPES
+from ebbtide.operators.risk import assign_folds
 from ebbtide.plans import batch, inputs, live, risk
 from ebbtide.plans.sql_fragments import DENSE_CTES, GOLD_CTES, LABELLED_CTE, with_ctes
 from ebbtide.sources import stream as st
@@ -132,6 +133,25 @@ def test_risk_scores_laws(spark, sf001):
     assert sum(quiet) / len(quiet) > sum(others) / len(others)
 
 
+def test_saved_model_scores_and_keeps_folds(spark, sf0001, scratch):
+    risk.risk_model_training(spark, sf0001, f"{scratch}/first")
+    scores = risk.risk_scores(spark, sf0001, f"{scratch}/first")
+    assert scores.count() > 0 and scores.filter("risk not between 0 and 1").count() == 0
+
+    first = spark.read.parquet(f"{scratch}/first/folds")
+    names = first.select("repo_name").unionByName(
+        spark.range(30).selectExpr("concat('new/repo', id) as repo_name")
+    )
+    folds = {tuple(r) for r in assign_folds(names, first).collect()}
+    assert {tuple(r) for r in first.collect()} <= folds
+    assert len(folds) == names.count()
+
+
+def test_second_batch_run_replaces_the_first(spark, sf0001, scratch):
+    rows = [batch.batch_weekly_job(spark, sf0001, f"{scratch}/out").count() for _ in range(2)]
+    assert rows[0] == rows[1] > 0
+
+
 def test_live_risk_scores_are_ranked_probabilities(spark, sf001):
     scores = risk.live_risk_scores(spark, sf001).collect()
     assert sorted(r.risk_rank for r in scores) == list(range(1, len(scores) + 1))
