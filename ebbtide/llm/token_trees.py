@@ -22,6 +22,8 @@ from ebbtide.llm.blocks import in_blocks
 from ebbtide.llm.byte_bpe import ByteBpe, load_bpe
 
 LEAF_CHARS = 256
+# More text at once means fewer passes over the merges.
+BLOCK_BYTES = 16 << 20
 
 COUNTS = T.ArrayType(T.IntegerType(), False)
 TREE = T.StructType([T.StructField("chars", COUNTS), T.StructField("tokens", COUNTS)])
@@ -106,7 +108,7 @@ def with_token_trees(
 
     def build(batches):
         bpe = load_bpe(vocabulary)
-        for batch in in_blocks(batches, text):
+        for batch in in_blocks(batches, text, BLOCK_BYTES):
             leaves = [leaves_of(t or "") for t in batch.column(text).to_pylist()]
             counts = iter(token_counts(bpe, [leaf for own in leaves for leaf in own]))
             trees = [TokenTree.over([len(leaf) for leaf in own], [next(counts) for _ in own])
@@ -142,7 +144,7 @@ def apply_edits(
 
     def edit(batches):
         bpe = load_bpe(vocabulary)
-        for batch in in_blocks(batches, text):
+        for batch in in_blocks(batches, text, BLOCK_BYTES):
             texts = [t or "" for t in batch.column(text).to_pylist()]
             trees = [TokenTree(t["chars"], t["tokens"]) for t in batch.column(tree).to_pylist()]
             todo = [e or [] for e in batch.column(edits).to_pylist()]
