@@ -5,7 +5,8 @@ next to it when sorted by the signs of random projections, then, round by
 round, among the neighbours of its neighbours.  Entries above the threshold
 are links.  A list that is full of links is too short; so the vectors that
 links connect are compared with each other once more, in blocks, which
-completes all their lists.  A sample of vectors is compared with all others to
+completes all their lists.  Then every vector looks for neighbours outside its
+own component only, until no link joins two components any more.  A sample of vectors is compared with all others to
 measure how many links were found, and more lists are drawn if too few.
 
 Only vectors with equal labels are compared, by cosine in double precision.
@@ -16,6 +17,8 @@ lengths.  Equal vectors count as one until the end, so copies cost nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,9 +53,11 @@ def to_matrix(column, double: bool) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def nearest(nodes: np.ndarray, cosines: np.ndarray, count: int) -> pa.RecordBatch:
-    """Each node's nearest others in a square of cosines."""
-    np.fill_diagonal(cosines, -2)
+def nearest(
+    nodes: np.ndarray, components: np.ndarray, cosines: np.ndarray, count: int
+) -> pa.RecordBatch:
+    """Each node's nearest others in a square of cosines; members of its component have -2."""
+    cosines[components[:, None] == components] = -2
     count = min(count, len(nodes) - 1)
     best = np.argpartition(-cosines, count - 1, 1)[:, :count] if count else np.zeros((1, 0), int)
     return pa.RecordBatch.from_arrays(
@@ -72,6 +77,23 @@ class NeighbourGraph:
             rows.groupBy("family", "vector").agg(F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
+        self.members = self.vectors.withColumn("component", F.col("node"))
+
+    def look_outside(self, linked: DataFrame) -> None:
+        """From now on, only vectors of different components are neighbours."""
+        self.members = self.written_table(
+            self.vectors.join(linked.select("node", "component"), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+        )
+
+    def search(self, seeds: range) -> DataFrame:
+        """Links from the neighbours in some orderings and the neighbours of neighbours."""
+        found = reduce(DataFrame.unionByName, map(self.neighbours_in_order, seeds))
+        graph = self.written_table(self.best(found))
+        for _ in range(ROUNDS):
+            more = self.neighbours_of_neighbours(graph)
+            graph = self.written_table(self.best(graph.unionByName(more)))
+        return graph.where(F.col("cosine") >= self.threshold)
 
     def written_table(self, df: DataFrame) -> DataFrame:
         """Write a step's result, so that a lost executor doesn't cost the steps before."""
@@ -81,7 +103,7 @@ class NeighbourGraph:
 
     def neighbours_in_order(self, seed: int) -> DataFrame:
         """Neighbours among those that are close in the order of one set of projections."""
-        double = self.double
+        double, columns = self.double, ["node", "component", "family", "vector"]
 
         def project(batches):
             for batch in batches:
@@ -93,8 +115,8 @@ class NeighbourGraph:
                     planes = np.random.default_rng(seed).normal(size=(units.shape[1], PROJECTIONS))
                     codes[here] = (units @ planes > 0) @ (1 << np.arange(PROJECTIONS))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("node", "family", "vector")), pa.array(codes)],
-                    names=["node", "family", "vector", "code"],
+                    [*(batch.column(c) for c in columns), pa.array(codes)],
+                    names=[*columns, "code"],
                 )
 
         def compare(batches):
@@ -102,12 +124,14 @@ class NeighbourGraph:
                 for i in range(0, family.num_rows, LEAF_ROWS):
                     leaf = family.slice(i, LEAF_ROWS)
                     units = to_matrix(leaf.column("vector"), double)
-                    yield nearest(leaf.column("node").to_numpy(), units @ units.T, NEIGHBOURS)
+                    nodes, own = (leaf.column(c).to_numpy() for c in ("node", "component"))
+                    found = nearest(nodes, own, units @ units.T, NEIGHBOURS)
+                    yield found.filter(pc.greater(found.column("cosine"), -1.5))
 
         order = ["family", "code", "node"]
         return (
-            self.vectors.select("node", "family", "vector")
-            .mapInArrow(project, "node long, family long, vector binary, code long")
+            self.members.select(columns)
+            .mapInArrow(project, "node long, component long, family long, vector binary, code long")
             .repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(compare, GRAPH)
         )
@@ -135,26 +159,27 @@ class NeighbourGraph:
                     if part.num_rows < 2:
                         continue
                     units = to_matrix(part.column("vector"), double)
-                    found = nearest(part.column("node").to_numpy(), units @ units.T, NEIGHBOURS)
+                    nodes, own = (part.column(c).to_numpy() for c in ("node", "component"))
+                    found = nearest(nodes, own, units @ units.T, NEIGHBOURS)
                     floor = np.repeat(part.column("worst").to_numpy(), found.num_rows // len(units))
+                    floor = np.maximum(floor, -1.5)
                     yield found.filter(pa.array(found.column("cosine").to_numpy() > floor))
 
         return (
-            members.join(self.vectors.select("node", "vector").join(worst, "node"), "node")
+            members.join(self.members.select("node", "component", "vector").join(worst, "node"), "node")
             .repartition("pivot").sortWithinPartitions("pivot")
-            .select("pivot", "node", "vector", "worst")
+            .select("pivot", "node", "component", "vector", "worst")
             .mapInArrow(compare, GRAPH)
         )
 
-    def complete_links(self, graph: DataFrame) -> DataFrame:
+    def complete_links(self, links: DataFrame) -> DataFrame:
         """Every node with a link, its `component` and `n_links`, copies counted.
 
         Large components are compared in blocks: a member goes to each pair of
         blocks that its own is part of.
         """
         double, threshold = self.double, self.threshold
-        links = graph.where(F.col("cosine") >= threshold).select("node", "near")
-        found = self.written_table(connected_components(links))
+        found = self.written_table(connected_components(links.select("node", "near")))
         members = found.select("node", "component").unionByName(
             found.select(F.col("component").alias("node"), "component").distinct()
         )
@@ -258,17 +283,16 @@ def vector_components(
     rows = df.sparkSession.read.parquet(f"{folder}/rows")
     found = NeighbourGraph(rows.where("family is not null"), folder, double, threshold)
 
-    orderings, graph = 0, None
+    orderings, links = 0, None
     while True:
-        for seed in range(orderings, orderings + ORDERINGS):
-            more = found.neighbours_in_order(seed)
-            graph = more if graph is None else graph.unionByName(more)
+        seeds = range(orderings, orderings + ORDERINGS)
         orderings += ORDERINGS
-        graph = found.written_table(found.best(graph))
-        for _ in range(ROUNDS):
-            more = found.neighbours_of_neighbours(graph)
-            graph = found.written_table(found.best(graph.unionByName(more)))
-        linked = found.complete_links(graph)
+        more = found.search(seeds)
+        while links is None or not more.isEmpty():
+            links = more if links is None else links.unionByName(more)
+            linked = found.complete_links(links)
+            found.look_outside(linked)
+            more = found.search(seeds)
         if orderings >= MAX_ORDERINGS or found.recall(linked) >= MIN_RECALL:
             break
 

@@ -78,6 +78,20 @@ def test_vectors_are_linked_like_by_brute_force(spark):
     assert all(found[r[0]]["n_links"] == 0 for r in odd)
 
 
+def test_groups_that_fill_their_own_lists_are_still_joined(spark):
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 64))
+    centres[:, 0], centres[0, 1], centres[1, 1] = 1, 0.085, -0.085
+    vectors = np.repeat(centres, 20, 0) + rng.normal(size=(40, 64)) * 0.004
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T
+    assert cosines[:20, :20].min() > cosines[:20, 20:].max() and cosines.min() >= 0.98
+    found = vector_neighbours.vector_components(df).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = [("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), (None, "x", 20)]
     df = spark.createDataFrame(leaves, "top string, low string, tokens long")
