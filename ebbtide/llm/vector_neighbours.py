@@ -173,7 +173,7 @@ class NeighbourGraph:
         )
 
     def complete_links(self, links: DataFrame) -> DataFrame:
-        """Every node with a link, its `component` and `n_links`, copies counted.
+        """Every node with a link, its `component`, `links` with copies and `near` without.
 
         Large components are compared in blocks: a member goes to each pair of
         blocks that its own is part of.
@@ -205,24 +205,33 @@ class NeighbourGraph:
                 if group.column("low")[0] != group.column("high")[0]:
                     linked &= own[:, None] != own
                 yield pa.RecordBatch.from_arrays(
-                    [group.column("node").combine_chunks(), pa.array(linked @ copies)],
-                    names=["node", "links"],
+                    [group.column("node").combine_chunks(), pa.array(linked @ copies), pa.array(linked.sum(1))],
+                    names=["node", "links", "near"],
                 )
 
         counts = (
             spread.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(count, "node long, links long")
-            .groupBy("node").agg(F.sum("links").alias("links"))
+            .mapInArrow(count, "node long, links long, near long")
+            .groupBy("node").agg(F.sum("links").alias("links"), F.sum("near").alias("near"))
         )
         return self.written_table(members.join(counts, "node"))
 
     def recall(self, linked: DataFrame) -> float:
-        """Which part of a sample's links was found, measured against all vectors."""
+        """Which part of its links a vector has on average, measured against all vectors.
+
+        Crowded vectors and others are sampled apart, and the lower average
+        counts, so that a large group can't hide that small ones were missed.
+        """
         double, threshold = self.double, self.threshold
-        # At most AUDITED_ROWS vectors are sent to the tasks.
-        sample = self.vectors.orderBy(F.xxhash64("node")).limit(AUDITED_ROWS).select(
-            "node", "family", "vector"
-        ).toArrow()
+        crowded = F.coalesce(F.col("near") >= LEAF_ROWS, F.lit(False))
+        known = self.vectors.join(linked.select("node", "near"), "node", "left").select(
+            "node", "family", "vector", crowded.alias("crowded"), F.coalesce("near", F.lit(0)).alias("near")
+        )
+        # At most AUDITED_ROWS vectors of either kind are sent to the tasks.
+        sample = pa.concat_tables([
+            known.where(kind).orderBy(F.xxhash64("node")).limit(AUDITED_ROWS).toArrow()
+            for kind in ("crowded", "not crowded")
+        ]).combine_chunks()
         if not sample.num_rows:
             return 1.0
 
@@ -238,15 +247,19 @@ class NeighbourGraph:
                     links &= asked.column("node").to_numpy()[:, None] != rows.column("node").to_numpy()
                     yield pa.RecordBatch.from_arrays(
                         [asked.column("node").combine_chunks(),
-                         pa.array(links @ rows.column("copies").to_numpy())],
+                         pa.array(links.sum(1))],
                         names=["node", "expected"],
                     )
 
-        true = self.vectors.mapInArrow(count, "node long, expected long").groupBy("node").agg(
-            F.sum("expected").alias("expected")
+        expected = dict(
+            self.vectors.mapInArrow(count, "node long, expected long")
+            .groupBy("node").agg(F.sum("expected")).where("sum(expected) > 0").collect()
         )
-        found, expected = true.join(linked, "node", "left").agg(F.sum("links"), F.sum("expected")).first()
-        return (found or 0) / expected if expected else 1.0
+        shares = {True: [], False: []}
+        for row in sample.select(["node", "crowded", "near"]).to_pylist():
+            if row["node"] in expected:
+                shares[row["crowded"]].append(row["near"] / expected[row["node"]])
+        return min((float(np.mean(found)) for found in shares.values() if found), default=1.0)
 
 
 def vector_components(
@@ -293,8 +306,11 @@ def vector_components(
             linked = found.complete_links(links)
             found.look_outside(linked)
             more = found.search(seeds)
-        if orderings >= MAX_ORDERINGS or found.recall(linked) >= MIN_RECALL:
+        recall = found.recall(linked)
+        if recall >= MIN_RECALL:
             break
+        if orderings >= MAX_ORDERINGS:
+            raise RuntimeError(f"only {recall:.1%} of the links were found in {orderings} orderings")
 
     nodes = found.vectors.join(linked, "node", "left").select(
         "family", "vector", "copies", F.coalesce("component", "node").alias("component"),

@@ -92,6 +92,20 @@ def test_groups_that_fill_their_own_lists_are_still_joined(spark):
     assert {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark, scratch):
+    # One group of 300 whose links are all known, and 20 pairs of which none is.
+    rng = np.random.default_rng(5)
+    pairs = np.repeat(rng.normal(size=(20, 32)), 2, 0) + rng.normal(size=(40, 32)) * 0.001
+    group = rng.normal(size=32) + rng.normal(size=(300, 32)) * 0.001
+    rows = [(1, v.tobytes()) for v in np.concatenate([group, pairs])]
+    df = spark.createDataFrame(rows, "family long, vector binary")
+    graph = vector_neighbours.NeighbourGraph(df, scratch, True, 0.98)
+    large = {v.tobytes() for v in group}
+    nodes = [r["node"] for r in graph.vectors.collect() if bytes(r["vector"]) in large]
+    linked = spark.createDataFrame([(n, 0, 299, 299) for n in nodes], "node long, component long, links long, near long")
+    assert graph.recall(linked) == 0
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = [("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), (None, "x", 20)]
     df = spark.createDataFrame(leaves, "top string, low string, tokens long")
