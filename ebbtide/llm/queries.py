@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import (
     byte_bpe,
+    merkle,
     quality_rules,
     simhash,
     source_mix,
@@ -158,3 +159,26 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of near-duplicates, and whether it is the one to keep."""
     found = vector_neighbours.vector_components(table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle tree, and whether its present content fits the root.
+
+    To show what a check finds, one document in seven is checked with its
+    length off by one.
+    """
+    documents = table(spark, data_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = documents.select(
+        "doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"),
+        F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed_leaf"),
+    )
+    checked = F.coalesce("changed_leaf", "leaf")
+    return merkle.with_merkle_proofs(leaves, "leaf", ["doc_id"], "lang").select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded_root(checked, F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
