@@ -16,6 +16,7 @@ from ebbtide.llm import (
     byte_bpe,
     merkle,
     quality_rules,
+    ranked_search,
     simhash,
     source_mix,
     token_records,
@@ -182,3 +183,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
         merkle.folded_root(checked, F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to find leaked passages."""
+    return ranked_search.rank_documents(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    )
