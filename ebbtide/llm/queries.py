@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import (
     byte_bpe,
+    license_rules,
     merkle,
     quality_rules,
     ranked_search,
@@ -190,3 +191,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_search.rank_documents(
         table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return license_rules.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
