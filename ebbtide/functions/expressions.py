@@ -8,13 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from ebbtide.functions.schemas import (
-    COUNTED_TYPES,
-    ENVELOPE,
-    SCORE_WEIGHTS,
-)
+from ebbtide.functions.schemas import COUNTED_TYPES, ENVELOPE
 
 # An ISO-8601 date-time with an optional fraction of up to six digits and a
 # `Z` or `+hh:mm` / `-hh:mm` zone.  Anything else is unreadable.
@@ -83,11 +79,7 @@ def type_counts(type_col: str | Column = "type") -> list[Column]:
 
 def activity_score() -> Column:
     """pushes + 2 x pull requests + issues."""
-    terms = [F.col(c) * F.lit(w) if w != 1 else F.col(c) for c, w in SCORE_WEIGHTS.items()]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("bigint")
+    return (F.col("push_count") + 2 * F.col("pr_count") + F.col("issue_count")).cast("bigint")
 
 
 def momentum_delta() -> Column:
@@ -101,12 +93,19 @@ def momentum_delta() -> Column:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_list(text: str | Column, item: str) -> Column:
-    """Parse the values that a text holds, separated by commas; NULL if it is not JSON.
+def seal(text: str | Column) -> Column:
+    return F.xxhash64(_col(text)).cast("string")
 
-    Unlike a parse of the bare text, this fails when anything follows a value.
+
+def parse_sealed(text: str | Column, item: DataType, before: str, after: str) -> Column:
+    """Parse a list of a text's value and, between `before` and `after`, the text's hash.
+
+    A parser stops where the list closes and ignores what follows.  A text
+    that closes the list itself, or holds several values, lacks the hash in
+    second place, and no text can hold its own hash.
     """
-    return F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{item}>", STRICT_JSON)
+    whole = F.concat(F.lit("["), _col(text), F.lit(f",{before}"), seal(text), F.lit(f"{after}]"))
+    return F.from_json(whole, ArrayType(item), STRICT_JSON)
 
 
 def with_decoded(
@@ -119,12 +118,16 @@ def with_decoded(
     parsed once: Catalyst can't push predicates through a one-element
     `explode`, and would else parse again for a filter on decoded fields.
     """
-    parsed = F.explode(F.array(parse_json_list(text_col, schema.simpleString())))
-    text = F.col(text_col)
-    is_object = text.rlike(r"\A\s*\{") & F.is_valid_utf8(text) & (F.size("_parsed") == 1)
+    sealed = StructType([*schema.fields, StructField("seal", StringType())])
+    parsed = F.explode(F.array(parse_sealed(text_col, sealed, '{"seal":"', '"}')))
+    text, (event, end) = F.col(text_col), (F.get("_parsed", F.lit(i)) for i in (0, 1))
+    is_object = (
+        text.rlike(r"\A\s*\{") & F.is_valid_utf8(text)
+        & (F.size("_parsed") == 2) & end["seal"].eqNullSafe(seal(text))
+    )
     return (
         df.withColumn("_parsed", parsed)
-        .withColumn(out_col, F.when(is_object, F.col("_parsed")[0]))
+        .withColumn(out_col, F.when(is_object, F.struct(*(event[f].alias(f) for f in schema.names))))
         .drop("_parsed")
     )
 

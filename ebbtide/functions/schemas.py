@@ -22,9 +22,6 @@ COUNTED_TYPES: dict[str, str] = {
 EVENT_TYPES: list[str] = list(COUNTED_TYPES)
 COUNT_COLUMNS: list[str] = list(COUNTED_TYPES.values())
 
-# Weights of the activity score: pushes + 2 x pull requests + issues.
-SCORE_WEIGHTS: dict[str, int] = {"push_count": 1, "pr_count": 2, "issue_count": 1}
-
 # Number of earlier weekly rows averaged into the trailing baselines.
 BASELINE_ROWS = 4
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from ebbtide.functions import expressions as X
 from ebbtide.functions.schemas import ENVELOPE_KEYS
@@ -16,11 +17,13 @@ def expand_pages(pages: DataFrame) -> DataFrame:
     envelope does not name survive a relay.  Non-200 pages, NULL bodies and
     bodies that are not JSON arrays give no rows.  Works on streams too.
     """
-    arrays = F.when(F.col("body").rlike(r"\A\s*\["), X.parse_json_list("body", "array<string>"))
+    parsed = X.parse_sealed("body", ArrayType(StringType()), '["', '"]')
+    arrays = F.when(F.col("body").rlike(r"\A\s*\["), parsed)
+    seal = F.get(F.get("arrays", F.lit(1)), F.lit(0))
     exploded = (
         pages.filter(F.col("status") == 200)
-        .select("repo_name", "polled_at", F.explode(F.array(arrays)).alias("arrays"))
-        .filter(F.size("arrays") == 1)
+        .select("repo_name", "polled_at", "body", F.explode(F.array(arrays)).alias("arrays"))
+        .filter((F.size("arrays") == 2) & (seal == X.seal("body")))
         .select("repo_name", "polled_at", F.posexplode(F.col("arrays")[0]).alias("position", "value"))
     )
     decoded = X.with_decoded(exploded, "value", schema=ENVELOPE_KEYS)

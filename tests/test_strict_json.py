@@ -15,7 +15,8 @@ OBJECTS = [b'{"id":"1"}', b' {"id":"2","extra":[1,{"a":null}]} ', b'{"id":3}', b
 OTHERS = [
     b'{"id":"1"} garbage', b'{"id":"2"}{"id":"3"}', b"{'id':'4'}", b'{"id":"7"}}', b'{"id":"8"},',
     b'{"id":"1"},{"id":"2"}', b'{"id":"9","x":NaN}', b'{"id":"5","type":"\xff"}', b"", b"null", b"[]",
-    b'[{"id":"1"}]', b'"text"', b"{oops", b'\xef\xbb\xbf{"id":"1"}',
+    b'{"id":"1"}]', b'{"id":"1"}] junk', b'{"id":"1"}],[{"id":"2"}', b'{"id":"1"},null] {"id":"2"}',
+    b'{"id":"1"},{"seal":"5"}] {}', b'[{"id":"1"}]', b'"text"', b"{oops", b'\xef\xbb\xbf{"id":"1"}',
 ]
 
 
@@ -37,7 +38,7 @@ def test_lines_are_split_into_events_and_rejects(spark):
 @pytest.mark.parametrize(
     ("body", "events"),
     [('[{"id":"1"},{"id":"2"}]', 2), ("[]", 0), ('[{"id":"1"}] x', 0), ('[{"id":"1"}],[]', 0),
-     ('{"id":"1"}', 0), (None, 0)],
+     ('[{"id":"1"}]] x', 0), ('[{"id":"1"}],["5"]] []', 0), (' [{"id":"1"}]\n', 1), ('{"id":"1"}', 0), (None, 0)],
 )
 def test_pages_are_exactly_one_array(spark, body, events):
     pages = spark.createDataFrame(
