@@ -49,6 +49,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for a while."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Use `n` shuffle partitions while starting a streaming query.
@@ -61,10 +72,5 @@ def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     if not n:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", str(int(n))):
         yield
-    finally:
-        spark.conf.set(key, before)

@@ -148,7 +148,4 @@ def latest_rows(
     spark: SparkSession, table_path: str, schema: T.StructType, keys: list[str]
 ) -> DataFrame:
     """The newest version of each keyed row in an update log."""
-    rows = log.read_table(spark, table_path, schema)
-    rest = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max(F.struct(F.col(log.BATCH_COLUMN), *rest)).alias("m")
-    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"m.{c}") for c in rest])
+    return log.newest_rows(spark, table_path, schema, keys).drop(log.BATCH_COLUMN)

@@ -3,7 +3,7 @@
 Pages are read as a stream in poll order.  Each micro-batch expands its
 successful pages, counts failed polls per status, takes each id's first
 page event, drops ids already seen in earlier batches (a table of seen ids,
-of which each batch reads the id ranges it touches), remembers the new ids, and
+of which each batch reads the pages that can hold its ids), remembers the new ids, and
 publishes the new events of counted types for watched repositories.  The
 published message keeps the event's whole JSON text.  Every table is
 batch-partitioned, so a restart neither loses nor repeats events.
@@ -94,10 +94,10 @@ def relay_batch(
         firsts = rl.first_sightings(expand_pages(batch)).persist()
         try:
             seen = log.read_other_batches(spark, seen_path, SEEN_IDS, key)
-            near = log.rows_near(seen, firsts).select("id")
-            new = firsts.join(near, "id", "left_anti").persist()
-            seen_rows = new.select("id", "first_polled_at").sortWithinPartitions("id")
-            log.write_partition(seen_rows.observe(new_obs, count), seen_path, key)
+            with log.looked_up(seen, firsts) as known:
+                new = firsts.join(known.select("id"), "id", "left_anti").persist()
+                seen_rows = new.select("id", "first_polled_at").sortWithinPartitions("id")
+                log.write_partition(seen_rows.observe(new_obs, count), seen_path, key)
             published = rl.publishable(new, watched)
             messages = to_messages(published, batch_id, topic_partitions).observe(sent_obs, count)
             log.write_partition(messages, topic_path, key)
