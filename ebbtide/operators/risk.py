@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.schemas import FEATURE_COLUMNS
 
-# Every N_FOLDS-th repository is held out; the rest form N_FOLDS folds.
+# The share of repositories held out; the rest form N_FOLDS folds.
+HELD_OUT = 0.2
 N_FOLDS = 5
 
 
@@ -45,27 +46,39 @@ def label_abandonment(dense: DataFrame, horizon: int = 4) -> DataFrame:
 def assign_folds(repos: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per repository: `is_test` and `fold` (0..4, NULL when held out).
 
-    Repositories are ordered by a hash of their name (name as tie-breaker)
-    and dealt out in turn: every fifth one is held out and the others cycle
-    through the five folds.  The result depends only on the set of names,
-    not on row order, partitioning or reruns, and the shares are exact
-    (a fifth held out, each fold about a sixth) instead of varying like
-    independent per-name hash buckets.  The ordering window runs over one
-    row per repository, so it is bounded by the watchlist, not by events.
+    Repositories take their turn by a hash of their name, and each joins the
+    group that is furthest behind its share of all repositories so far.  The
+    result depends only on the set of names, not on row order or partitioning.
+    Names in `known`, an earlier assignment, keep their place and count
+    towards its share; so repositories that join one by one are spread like
+    those that come together, and none moves from training to test.
 
-    Names in `known`, an earlier assignment, keep their place, and only the
-    others are dealt out; so no repository moves from training to test.
+    The ordering runs over one row per repository, so it is bounded by the
+    watchlist, not by events.
     """
-    if known is not None:
-        return known.unionByName(assign_folds(repos.join(known, "repo_name", "left_anti")))
+    names = repos.select("repo_name").distinct()
+    if known is None:
+        return dealt_out(names, {})
+    known = known.select("repo_name", "is_test", "fold")
+    sizes = {row["fold"]: row["count"] for row in known.groupBy("fold").count().collect()}
+    return known.unionByName(dealt_out(names.join(known, "repo_name", "left_anti"), sizes))
+
+
+def dealt_out(names: DataFrame, sizes: dict[int | None, int]) -> DataFrame:
+    """Deal names to the held-out set (None) and the folds, which have `sizes` already."""
+    shares = {None: HELD_OUT, **{fold: (1 - HELD_OUT) / N_FOLDS for fold in range(N_FOLDS)}}
+    groups = names.sparkSession.createDataFrame(
+        [(fold, sizes.get(fold, 0), share) for fold, share in shares.items()],
+        "fold int, size long, share double",
+    )
+    # The n-th place of a group is due when its share of all repositories reaches n.
+    due = (F.col("size") + F.col("place") - 0.5) / F.col("share")
+    places = groups.crossJoin(names.agg(F.count("*").alias("count"))).where("count > 0").select(
+        "*", F.explode(F.sequence(F.lit(1), "count")).alias("place")
+    ).select("fold", F.row_number().over(Window.orderBy(due, F.asc_nulls_first("fold"))).alias("turn"))
     order = Window.orderBy(F.xxhash64(F.lit("ebbtide-split"), F.col("repo_name")), "repo_name")
-    ranked = repos.select("repo_name").withColumn("r", F.row_number().over(order) - 1)
-    is_test = F.col("r") % N_FOLDS == 0
-    train_index = F.col("r") - F.floor(F.col("r") / N_FOLDS) - 1
-    return ranked.select(
-        "repo_name",
-        is_test.alias("is_test"),
-        F.when(~is_test, train_index % N_FOLDS).cast("int").alias("fold"),
+    return names.withColumn("turn", F.row_number().over(order)).join(places, "turn").select(
+        "repo_name", F.col("fold").isNull().alias("is_test"), "fold"
     )
 
 

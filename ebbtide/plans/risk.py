@@ -34,6 +34,8 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.label_abandonment(inp.dense(spark, data_dir))
 
 
+FOLDS = "repo_name string, is_test boolean, fold int"
+
 # Training rows per partition: boosting runs several jobs per tree level,
 # so partitions are sized to the data rather than to the shuffle setting.
 ROWS_PER_PARTITION = 200_000
@@ -69,10 +71,21 @@ def abandonment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).select("repo_name", "week_start", "label")
 
 
-def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repository's held-out flag or cross-validation fold."""
+def fold_assignment(spark: SparkSession, data_dir: str, folds_dir: str | None = None) -> DataFrame:
+    """Each repository's held-out flag or cross-validation fold, kept in `folds_dir`.
+
+    Repositories that the folder knows from earlier runs stay where they are,
+    and only new ones are added to it.
+    """
+    folds_dir = folds_dir or work_dir(spark, "folds")
     repos = inp.dense(spark, data_dir).select("repo_name").distinct()
-    return rk.assign_folds(repos)
+    # An empty addition creates the folder on the first run.
+    spark.createDataFrame([], FOLDS).write.mode("append").parquet(folds_dir)
+    known = spark.read.schema(FOLDS).parquet(folds_dir)
+    added = rk.assign_folds(repos, known).join(known, "repo_name", "left_anti")
+    added.coalesce(1).write.mode("append").parquet(folds_dir)
+    stored = spark.read.schema(FOLDS).parquet(folds_dir)
+    return stored.join(repos, "repo_name", "left_semi")
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.schemas import COUNT_COLUMNS
 from ebbtide.operators import features as feat
 from ebbtide.operators import risk as rk
+from ebbtide.plans import risk as plans
 
 WEEKS = 26
 START = dt.datetime(2024, 1, 1)
@@ -107,3 +108,24 @@ def test_fold_assignment_laws(spark):
         share = sum(1 for t, f in a.values() if f == fold) / n
         assert 0.08 <= share <= 0.24
     assert all((f is None) == t for t, f in a.values())
+
+
+def test_repositories_that_join_one_by_one_keep_the_shares(spark):
+    known = rk.assign_folds(spark.createDataFrame([(f"a/{i}",) for i in range(50)], "repo_name string"))
+    first = {tuple(r) for r in known.collect()}
+    rows = first
+    for i in range(12):
+        names = spark.createDataFrame([(r[0],) for r in rows] + [(f"new/{i}",)], "repo_name string")
+        known = spark.createDataFrame(list(rows), "repo_name string, is_test boolean, fold int")
+        rows = {tuple(r) for r in rk.assign_folds(names, known).collect()}
+    assert first < rows and len(rows) == 62
+    assert 2 <= sum(is_test for _, is_test, _ in rows - first) <= 3
+    for fold in range(rk.N_FOLDS):
+        assert 0.08 <= sum(r[2] == fold for r in rows) / len(rows) <= 0.24
+
+
+def test_stored_folds_are_kept_by_later_runs(spark, sf0001, scratch):
+    first = {tuple(r) for r in plans.fold_assignment(spark, sf0001, f"{scratch}/folds").collect()}
+    again = {tuple(r) for r in plans.fold_assignment(spark, sf0001, f"{scratch}/folds").collect()}
+    assert first == again and len(first) == len({r[0] for r in first})
+    assert spark.read.parquet(f"{scratch}/folds").count() == len(first)
