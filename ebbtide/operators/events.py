@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions import expressions as X
 from ebbtide.functions.schemas import BRONZE_COLUMNS, EVENT_TYPES
+from ebbtide.session import work_dir
 
 
 def filter_event_types(events: DataFrame, types: list[str] | None = None) -> DataFrame:
@@ -82,3 +83,24 @@ def dedup_by_id(events: DataFrame) -> DataFrame:
     repeated id is collapsed before the shuffle.
     """
     return events.dropDuplicates(["id"])
+
+
+# So many repeated ids are broadcast: about 100 MB.
+MAX_REPEATED_IDS = 4_000_000
+
+
+def drop_repeats(events: DataFrame) -> DataFrame:
+    """One row per event id, where few ids repeat: other rows stay where they are.
+
+    A first pass over the ids alone finds the repeated ones.  Only their rows
+    are shuffled, as long as these ids can be broadcast.
+    """
+    spark = events.sparkSession
+    folder = work_dir(spark, "repeated-ids")
+    events.groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated")).write.parquet(folder)
+    repeated = spark.read.parquet(folder)
+    if repeated.count() > MAX_REPEATED_IDS:
+        return dedup_by_id(events)
+    same = F.col("id").eqNullSafe(F.col("repeated"))
+    once = events.join(F.broadcast(repeated), same, "left_anti")
+    return once.unionByName(dedup_by_id(events.join(F.broadcast(repeated), same, "left_semi")))

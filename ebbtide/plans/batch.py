@@ -116,9 +116,12 @@ BRONZE_EVENTS_SQL = with_ctes(
 )
 
 
-def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows, written as Parquet partitioned by type and read back."""
-    path = work_dir(spark, "bronze")
+def bronze_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bronze rows, written as Parquet partitioned by type and read back.
+
+    A second run with the same `out_dir` replaces the rows of the first.
+    """
+    path = out_dir or work_dir(spark, "bronze")
     tb.write_bronze(inp.bronze(spark, data_dir), path)
     return tb.read_bronze(spark, path)
 
@@ -370,5 +373,5 @@ ARCHIVE_DEDUP_SQL = (
 
 def archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive events with repeated rows removed by event id."""
-    return ev.dedup_by_id(inp.table(spark, data_dir, "archive_events"))
+    return ev.drop_repeats(inp.table(spark, data_dir, "archive_events"))
 

@@ -45,8 +45,12 @@ def write_bronze(bronze: DataFrame, path: str, by_date: bool = False) -> None:
     With `by_date`, each type directory is split again by `event_date`, so
     reads of a time window prune whole directories.  The mode is a full
     overwrite, so a rerun over a new archive replaces the old one.
+
+    Rows are brought together by directory first, in tasks of about equal
+    size: a rare type gets one file, and a common one is split.
     """
-    write_parquet(bronze, path, ["type", "event_date"] if by_date else ["type"])
+    directories = ["type", "event_date"] if by_date else ["type"]
+    write_parquet(bronze.hint("rebalance", *directories), path, directories)
 
 
 def read_bronze(

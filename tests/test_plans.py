@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from ebbtide.operators import events
 from ebbtide.plans import batch, live, relay, reports
 
 
@@ -84,3 +85,29 @@ def test_bronze_read_prunes_type_partitions(spark, sf001):
 def test_hot_keys_are_partially_aggregated_before_the_shuffle(spark, sf001, fn, function):
     text = _plan(fn(spark, sf001))
     assert function in text
+
+
+def test_only_repeated_events_are_shuffled(spark, sf001):
+    archive = spark.read.parquet(f"{sf001}/archive_events.parquet")
+    found = events.drop_repeats(archive)
+    text = _plan(found)
+    once, repeated = text.split("LeftSemi")[0], text.split("LeftSemi")[1]
+    assert "LeftAnti" in once
+    # The part before the semi-join's own aggregate moves no rows.
+    assert once.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning" not in repeated
+    assert found.count() == archive.select("id").distinct().count()
+
+
+def test_repeats_with_null_ids_and_too_many_to_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "id int, x string")
+    for most in (events.MAX_REPEATED_IDS, 0):
+        monkeypatch.setattr(events, "MAX_REPEATED_IDS", most)
+        assert sorted(r.x for r in events.drop_repeats(df).collect()) == ["a", "b", "c"]
+
+
+def test_bronze_has_few_files_for_each_type(spark, sf001, scratch):
+    batch.bronze_events(spark, sf001, f"{scratch}/bronze")
+    files = spark.read.parquet(f"{scratch}/bronze").inputFiles()
+    assert len(files) == 7
+    again = batch.bronze_events(spark, sf001, f"{scratch}/bronze")
+    assert len(spark.read.parquet(f"{scratch}/bronze").inputFiles()) == 7 and again.count() > 0
