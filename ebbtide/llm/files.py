@@ -18,7 +18,8 @@ def create_file(path: str):
     """Open a new file for writing, with its folder."""
     system, inner = file_system(path)
     system.create_dir(inner.rpartition("/")[0], recursive=True)
-    return system.open_output_stream(inner)
+    # Without this, names like x.gz would be compressed once more.
+    return system.open_output_stream(inner, compression=None)
 
 
 def open_file(path: str):

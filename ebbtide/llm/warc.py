@@ -1,6 +1,7 @@
 """WARC archives as a table of payload chunks.
 
-Archives are written by Spark tasks, one file each.  A payload that another
+Archives are written by Spark tasks, one file each, with every record as its
+own gzip member, so that a reader can start at any record.  A payload that another
 page with a smaller key holds too becomes a `revisit` record that refers to
 it.  Reading gives rows of record, chunk number and chunk, each with the size
 and SHA-256 of the payload up to and including the chunk, so that a payload of
@@ -13,9 +14,11 @@ URL become spaces, and a null URL is left out.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -29,6 +32,7 @@ from ebbtide.llm.files import create_file, open_file
 MIN_REVISIT_BYTES = 100
 CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+GZIP_LEVEL = 1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CHUNKS = (
@@ -80,6 +84,15 @@ def record(key, url: str | None, digest: str, refers_to, payload: bytes, date: s
     return f"WARC/1.1\r\n{head}\r\n{http}".encode()
 
 
+def compressed(parts: list) -> Iterator[bytes]:
+    """One gzip member that holds the parts, piece by piece."""
+    member = zlib.compressobj(GZIP_LEVEL, wbits=zlib.MAX_WBITS | 16)
+    for part in map(memoryview, parts):
+        for start in range(0, len(part), CHUNK_BYTES):
+            yield member.compress(part[start : start + CHUNK_BYTES])
+    yield member.flush()
+
+
 def write_warc(
     df: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
@@ -92,17 +105,16 @@ def write_warc(
     )
 
     def write(batches):
-        name, count, out = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc", 0, None
+        name, count, out = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}.warc.gz", 0, None
         try:
             for batch in batches:
                 out = out or create_file(f"{folder}/{name}")
                 columns = (batch.column(c) for c in (key, "url", "digest", "refers_to", "payload"))
                 for *fields, body in zip(*columns, strict=True):
                     values, body = [f.as_py() for f in fields], memoryview(body.as_buffer())
-                    out.write(record(*values, body, date))
-                    if values[-1] is None:
-                        out.write(body)
-                    out.write(b"\r\n\r\n")
+                    content = [body] if values[-1] is None else []
+                    parts = [record(*values, body, date), *content, b"\r\n\r\n"]
+                    out.writelines(compressed(parts))
                 count += batch.num_rows
         finally:
             if out:
@@ -115,7 +127,7 @@ def write_warc(
     ).write.parquet(f"{folder}/index")
 
 
-def read_head(stream: io.BufferedReader) -> dict[str, str]:
+def read_head(stream: io.BufferedIOBase) -> dict[str, str]:
     """Read header lines up to the empty one; names are lower-cased."""
     fields = {}
     while line := stream.readline().rstrip(b"\r\n"):
@@ -129,7 +141,7 @@ def page_key(uri: str | None) -> str | None:
     return uri.removeprefix("<urn:page:").removesuffix(">") or None if uri else None
 
 
-def chunks_of(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
+def chunks_of(stream: io.BufferedIOBase, chunk_bytes: int) -> Iterator[tuple]:
     """The rows of every record of an archive."""
     while line := stream.readline():
         if not line.strip():
@@ -172,7 +184,8 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
             for name in batch.column("file").to_pylist():
                 rows, held = [], 0
                 with open_file(f"{folder}/{name}") as file:
-                    for row in chunks_of(io.BufferedReader(file, 1 << 20), chunk_bytes):
+                    records = gzip.GzipFile(fileobj=io.BufferedReader(file, 1 << 20))
+                    for row in chunks_of(records, chunk_bytes):
                         rows.append(row)
                         held += 500 + len(row[5] or b"")
                         if held > BATCH_BYTES:
