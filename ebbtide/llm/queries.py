@@ -118,8 +118,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it is good enough to train on."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    model = quality_rules.fit_quality_model(documents)
-    return quality_rules.with_quality(documents, model).drop("text", "lang")
+    return quality_rules.judge_texts(documents).drop("lang")
 
 
 # Which sources make up a domain, and what domains and languages should weigh.
