@@ -3,11 +3,16 @@
 Every vector gets a short list of near neighbours: first among vectors that lie
 next to it when sorted by the signs of random projections, then, round by
 round, among the neighbours of its neighbours.  Entries above the threshold
-are links.  A list that is full of links is too short; so the vectors that
-links connect are compared with each other once more, in blocks, which
-completes all their lists.  Then every vector looks for neighbours outside its
-own component only, until no link joins two components any more.  A sample of vectors is compared with all others to
-measure how many links were found, and more lists are drawn if too few.
+are links.  A list that is full of links is too short: it is doubled, up to
+MAX_NEIGHBOURS.  For groups that are larger still, the vectors that links
+connect are compared with each other once more, in blocks, which completes all
+their lists.  Then every vector looks for neighbours outside its own component
+only, until no link joins two components any more.
+
+Recall is measured in two ways, and more lists are drawn while either is too
+low.  A sample of vectors is compared with all others.  As links may be too rare
+for a sample to hold any, some vectors also get a planted neighbour, barely above
+the threshold, and must find it.  Planted vectors are in no result.
 
 Only vectors with equal labels are compared, by cosine in double precision.
 Vectors with a null label, null, empty or zero vectors and those with null,
@@ -30,13 +35,14 @@ from ebbtide.llm.blocks import in_groups
 from ebbtide.llm.components import connected_components
 from ebbtide.session import work_dir
 
-NEIGHBOURS = 12
+NEIGHBOURS, MAX_NEIGHBOURS = 12, 48
 ORDERINGS = 4
 ROUNDS = 2
 LEAF_ROWS = 256
 PROJECTIONS = 24
 BLOCK_ROWS = 1024
 AUDITED_ROWS = 256
+PLANTED_ROWS = 1000
 MIN_RECALL = 0.99
 MAX_ORDERINGS = 32
 
@@ -77,13 +83,38 @@ class NeighbourGraph:
             rows.groupBy("family", "vector").agg(F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        self.members = self.vectors.withColumn("component", F.col("node"))
+        self.planted = self.written_table(self.near_some_vectors())
+        self.planted_links = dict.fromkeys(
+            (row["node"] for row in self.planted.select("node").collect()), 0
+        )
+        self.members = self.vectors.withColumn("component", F.col("node")).unionByName(self.planted)
+
+    def near_some_vectors(self) -> DataFrame:
+        """For at most PLANTED_ROWS vectors, a new one just above the threshold, with a negative node."""
+        double, cosine = self.double, 0.9 * self.threshold + 0.1
+
+        def turn(batches):
+            for batch in batches:
+                moved = []
+                for node, vector in zip(*(batch.column(c).to_pylist() for c in ("node", "vector")), strict=True):
+                    unit = to_matrix(pa.array([vector]), double)[0]
+                    side = np.random.default_rng(node).normal(size=len(unit))
+                    side -= (side @ unit) * unit
+                    side /= max(np.sqrt(side @ side), 1e-9)
+                    turned = cosine * unit + np.sqrt(1 - cosine**2) * side
+                    moved.append(turned.astype(np.float64 if double else np.float32).tobytes())
+                yield batch.set_column(batch.schema.get_field_index("vector"), "vector", pa.array(moved, pa.binary()))
+
+        some = self.vectors.orderBy(F.xxhash64("node")).limit(PLANTED_ROWS)
+        return some.mapInArrow(turn, self.vectors.schema).withColumn(
+            "node", -1 - F.col("node")
+        ).withColumn("component", F.col("node"))
 
     def look_outside(self, linked: DataFrame) -> None:
         """From now on, only vectors of different components are neighbours."""
         self.members = self.written_table(
             self.vectors.join(linked.select("node", "component"), "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
+            .withColumn("component", F.coalesce("component", "node")).unionByName(self.planted)
         )
 
     def search(self, seeds: range) -> DataFrame:
@@ -91,9 +122,31 @@ class NeighbourGraph:
         found = reduce(DataFrame.unionByName, map(self.neighbours_in_order, seeds))
         graph = self.written_table(self.best(found))
         for _ in range(ROUNDS):
-            more = self.neighbours_of_neighbours(graph)
+            worst = graph.groupBy("node").agg(F.min("cosine").alias("worst"))
+            more = self.neighbours_of_neighbours(graph, worst)
             graph = self.written_table(self.best(graph.unionByName(more)))
-        return graph.where(F.col("cosine") >= self.threshold)
+        graph = self.enlarge_full_lists(graph)
+        links = graph.where(F.col("cosine") >= self.threshold)
+        planted = links.where("node < 0 and near >= 0").groupBy("node").count()
+        for node, count in planted.collect():
+            self.planted_links[node] = max(count, self.planted_links[node])
+        return links.where("node >= 0 and near >= 0")
+
+    def enlarge_full_lists(self, graph: DataFrame) -> DataFrame:
+        """Double the lists that hold nothing but links, and search for the additional entries."""
+        length = NEIGHBOURS
+        while length < MAX_NEIGHBOURS:
+            full = (
+                graph.groupBy("node").agg(F.count("*").alias("entries"), F.min("cosine").alias("worst"))
+                .where((F.col("entries") >= length) & (F.col("worst") >= self.threshold))
+                .select("node", F.lit(self.threshold - 1e-9).alias("worst"))
+            )
+            if full.isEmpty():
+                break
+            length *= 2
+            more = self.neighbours_of_neighbours(graph, full, length)
+            graph = self.written_table(self.best(graph.unionByName(more), length))
+        return graph
 
     def written_table(self, df: DataFrame) -> DataFrame:
         """Write a step's result, so that a lost executor doesn't cost the steps before."""
@@ -136,37 +189,43 @@ class NeighbourGraph:
             .mapInArrow(compare, GRAPH)
         )
 
-    def best(self, graph: DataFrame) -> DataFrame:
+    def best(self, graph: DataFrame, length: int = NEIGHBOURS) -> DataFrame:
         """The nearest entries of each node's list."""
         by_cosine = Window.partitionBy("node").orderBy(F.desc("cosine"), "near")
         return (
             graph.distinct().withColumn("place", F.row_number().over(by_cosine))
-            .where(F.col("place") <= NEIGHBOURS).drop("place")
+            .where(F.col("place") <= length).drop("place")
         )
 
-    def neighbours_of_neighbours(self, graph: DataFrame) -> DataFrame:
-        """Compare the neighbours of every node, in both directions, with each other."""
+    def neighbours_of_neighbours(
+        self, graph: DataFrame, worst: DataFrame, length: int = NEIGHBOURS
+    ) -> DataFrame:
+        """Compare the neighbours of every node, in both directions, with each other.
+
+        Only nodes in `worst` get new entries: those with a higher cosine than it states.
+        """
         double = self.double
         members = graph.select(F.col("node").alias("pivot"), F.col("near").alias("node")).unionByName(
             graph.select(F.col("near").alias("pivot"), "node")
         ).distinct()
-        worst = graph.groupBy("node").agg(F.min("cosine").alias("worst"))
 
         def compare(batches):
             for group in in_groups(batches, ["pivot"]):
                 for i in range(0, group.num_rows, BLOCK_ROWS):
                     part = group.slice(i, BLOCK_ROWS)
-                    if part.num_rows < 2:
+                    asked = part.column("worst").to_numpy() < 1
+                    if part.num_rows < 2 or not asked.any():
                         continue
                     units = to_matrix(part.column("vector"), double)
                     nodes, own = (part.column(c).to_numpy() for c in ("node", "component"))
-                    found = nearest(nodes, own, units @ units.T, NEIGHBOURS)
+                    found = nearest(nodes, own, units @ units.T, length)
                     floor = np.repeat(part.column("worst").to_numpy(), found.num_rows // len(units))
                     floor = np.maximum(floor, -1.5)
                     yield found.filter(pa.array(found.column("cosine").to_numpy() > floor))
 
         return (
-            members.join(self.members.select("node", "component", "vector").join(worst, "node"), "node")
+            members.join(self.members.select("node", "component", "vector").join(worst, "node", "left"), "node")
+            .withColumn("worst", F.coalesce("worst", F.lit(2.0)))
             .repartition("pivot").sortWithinPartitions("pivot")
             .select("pivot", "node", "component", "vector", "worst")
             .mapInArrow(compare, GRAPH)
@@ -261,6 +320,17 @@ class NeighbourGraph:
                 shares[row["crowded"]].append(row["near"] / expected[row["node"]])
         return min((float(np.mean(found)) for found in shares.values() if found), default=1.0)
 
+    def planted_recall(self) -> float:
+        """Which part of the planted vectors was linked to another vector.
+
+        Each weighs less the more links it has, so that those planted in a large
+        group, which are easy to find, can't hide that single ones were missed.
+        """
+        weights = [1 / max(links, 1) for links in self.planted_links.values()]
+        missed = sum(links == 0 for links in self.planted_links.values())
+        # Without vectors there are no links to miss.
+        return 1 - missed / sum(weights) if weights else 1.0
+
 
 def vector_components(
     df: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
@@ -306,7 +376,7 @@ def vector_components(
             linked = found.complete_links(links)
             found.look_outside(linked)
             more = found.search(seeds)
-        recall = found.recall(linked)
+        recall = min(found.planted_recall(), found.recall(linked))
         if recall >= MIN_RECALL:
             break
         if orderings >= MAX_ORDERINGS:

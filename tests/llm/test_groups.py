@@ -106,6 +106,45 @@ def test_a_large_group_does_not_hide_missed_pairs(spark, scratch):
     assert graph.recall(linked) == 0
 
 
+def rare_pairs(n: int, pairs: int, size: int = 32) -> np.ndarray:
+    """Unlinked random vectors, of which the last ones are each barely linked to one of the first."""
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(size=(n, size))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    side = rng.normal(size=(pairs, size))
+    side -= (side * vectors[:pairs]).sum(1, keepdims=True) * vectors[:pairs]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    vectors[-pairs:] = 0.982 * vectors[:pairs] + np.sqrt(1 - 0.982**2) * side
+    return vectors
+
+
+def test_rare_pairs_are_found(spark):
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rare_pairs(12_000, 50))],
+                               "vec_id long, embedding array<double>, label int")
+    found = vector_neighbours.vector_components(df).where("n_links > 0").collect()
+    expected = {(i, 1, i) for i in range(50)} | {(11_950 + i, 1, i) for i in range(50)}
+    assert {tuple(r) for r in found} == expected
+
+
+def test_planted_vectors_show_that_rare_pairs_are_missed(spark, scratch, monkeypatch):
+    # With tiny leaves and no further rounds, most pairs never meet.
+    monkeypatch.setattr(vector_neighbours, "LEAF_ROWS", 4)
+    monkeypatch.setattr(vector_neighbours, "ROUNDS", 0)
+    df = spark.createDataFrame([(1, v.tobytes()) for v in rare_pairs(3000, 1)], "family long, vector binary")
+    graph = vector_neighbours.NeighbourGraph(df, scratch, True, 0.98)
+    assert len(graph.planted_links) == 1000 and graph.planted_recall() == 0
+    graph.search(range(1))
+    assert 0 < graph.planted_recall() < 0.9
+
+
+def test_lists_full_of_links_are_enlarged(spark, scratch):
+    vectors = np.ones(32) + np.random.default_rng(2).normal(size=(40, 32)) * 0.001
+    df = spark.createDataFrame([(1, v.tobytes()) for v in vectors], "family long, vector binary")
+    graph = vector_neighbours.NeighbourGraph(df, scratch, True, 0.98)
+    links = graph.search(range(2)).groupBy("node").count().collect()
+    assert len(links) == 40 and min(r["count"] for r in links) > vector_neighbours.NEIGHBOURS
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = [("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000), (None, "x", 20)]
     df = spark.createDataFrame(leaves, "top string, low string, tokens long")
