@@ -8,13 +8,15 @@ executor does not send the job back to the raw events.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.schemas import COUNT_COLUMNS, COUNTED_TYPES, EVENT_TYPES
+from ebbtide.functions.schemas import COUNT_COLUMNS, COUNTED_TYPES, EVENT_TYPES, FEATURE_COLUMNS
 from ebbtide.operators import features as feat
 from ebbtide.operators import risk as rk
 from ebbtide.plans import inputs as inp
@@ -154,6 +156,74 @@ def risk_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return rk.rank_by_risk(rk.score(model, latest))
 
 
+def risk_reasons(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How much each feature of a repository's last complete week raises its risk.
+
+    `effect` is the risk minus what it would be with that feature at the
+    median of all repositories and the others unchanged.
+    """
+    model = _model(spark, data_dir, model_dir)
+    latest = (
+        inp.dense(spark, data_dir).filter(F.col("week_start") == feat.last_complete_week(AS_OF))
+        .fillna(0.0, subset=["push_count_4wk_avg", "star_count_4wk_avg"])
+        .select("repo_name", *(F.col(c).cast("double") for c in FEATURE_COLUMNS))
+        .checkpoint()
+    )
+    typical = latest.agg(*(F.median(c).alias(c) for c in FEATURE_COLUMNS)).first()
+    # Each repository is scored as it is (no feature) and once with each feature made typical.
+    features = F.array(F.lit(None).cast("string"), *map(F.lit, FEATURE_COLUMNS))
+    value = F.coalesce(*(F.when(F.col("feature") == c, F.col(c)) for c in FEATURE_COLUMNS))
+    middle = F.coalesce(
+        *(F.when(F.col("feature") == c, F.lit(typical[c]).cast("double")) for c in FEATURE_COLUMNS)
+    )
+    changed = (
+        latest.withColumn("feature", F.explode(features))
+        .withColumns({"value": value, "typical": middle})
+        .withColumns({
+            c: F.when(F.col("feature") == c, F.col("typical")).otherwise(F.col(c))
+            for c in FEATURE_COLUMNS
+        })
+    )
+    of_repo = Window.partitionBy("repo_name")
+    risk = F.max(F.when(F.col("feature").isNull(), F.col("changed_risk"))).over(of_repo)
+    by_effect = of_repo.orderBy(F.desc("effect"), "feature")
+    return (
+        rk.score(model, changed).withColumnRenamed("risk", "changed_risk")
+        .withColumn("risk", risk).where("feature is not null")
+        .withColumn("effect", F.col("risk") - F.col("changed_risk"))
+        .select("repo_name", "feature", "value", "typical", "risk", "effect",
+                F.row_number().over(by_effect).alias("reason_rank"))
+    )
+
+
+BACKTEST_CUTOFFS = ("2024-04-08T00:00:00Z", "2024-05-06T00:00:00Z", "2024-06-03T00:00:00Z")
+
+
+def risk_backtest(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """Scores that the classifier would have given at past dates, with what came after.
+
+    For each date it learns only from weeks whose following four weeks were over
+    by then, and scores the last complete week of every repository.
+    """
+    checkpoint_root(spark)
+    labelled = _labelled(spark, data_dir).checkpoint()
+
+    def scores_at(cutoff: str) -> DataFrame:
+        end = feat.instant(cutoff)
+        known = labelled.where(F.col("week_start") + F.expr("INTERVAL 35 DAYS") <= end)
+        model = rk.train_risk_model(
+            known.fillna(0.0, subset=["push_count_4wk_avg", "star_count_4wk_avg"])
+        )
+        latest = labelled.where(F.col("week_start") == end - F.expr("INTERVAL 7 DAYS"))
+        return rk.score(model, latest).select(
+            end.alias("cutoff"), "repo_name", F.col("label").cast("int").alias("label"), "risk"
+        )
+
+    return reduce(DataFrame.unionByName, map(scores_at, cutoffs))
+
+
 def live_feature_rows(
     live: DataFrame, dense: DataFrame, as_of: str = AS_OF, hours: int = 72
 ) -> DataFrame:
