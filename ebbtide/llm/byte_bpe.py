@@ -227,7 +227,9 @@ class ByteBpe:
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The token ids of each text, as unsigned 32-bit integers."""
-        return map(self.ids.take, self.numbers(texts))
+        # Numbering may forget all pieces and start new ids.
+        numbers = self.numbers(texts)
+        return map(self.ids.take, numbers)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are not UTF-8 become U+FFFD."""

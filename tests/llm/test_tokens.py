@@ -45,6 +45,16 @@ def test_bpe_encodes_and_decodes_like_the_library(documents):
     assert byte_bpe.round_trip_digests(documents.limit(0), path).count() == 0
 
 
+def test_bpe_ids_stay_right_when_pieces_are_forgotten(monkeypatch):
+    path = vocabulary("byte_bpe_50k.json")
+    known, bpe = Tokenizer.from_file(path), byte_bpe.ByteBpe(path)
+    monkeypatch.setattr(byte_bpe, "MAX_WORDS", 3)
+    for text in ["one two three four", "five six", "seven <|endoftext|> eight  nine", "ten one"]:
+        (ids,) = bpe.encode([text])
+        assert ids.tolist() == known.encode(text, add_special_tokens=False).ids
+        assert bpe.decode(ids) == text
+
+
 def test_records_hold_the_library_s_ids_in_key_order(spark, documents, scratch):
     path = vocabulary("word_bpe_49k.json")
     known = Tokenizer.from_file(path)
