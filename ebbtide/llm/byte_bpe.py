@@ -21,7 +21,6 @@ import heapq
 import json
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,8 @@ from ebbtide.llm.blocks import MAX_WORDS, Numbering, Slices, in_blocks
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-PIECES_AT_ONCE = 50_000
+# Each batch of pieces is a pass over the merges, so few large ones are faster.
+PIECES_AT_ONCE = 200_000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -213,14 +213,17 @@ class ByteBpe:
         self.pieces.new = []
 
     def describe_some(self, new: list[str]) -> None:
-        split = [PRE_TOKEN.findall(key[1:] if key[:1] == " " else " " + key) for key in new]
+        # One list for all, as the garbage collector looks through many small ones again and again.
+        split, stops = [], []
+        for key in new:
+            split += PRE_TOKEN.findall(key[1:] if key[:1] == " " else " " + key)
+            stops.append(len(split))
         pre_tokens = Numbering()
-        numbers = pre_tokens.numbers(list(chain.from_iterable(split)))
+        numbers = pre_tokens.numbers(split)
         flat, counts = self.merge([token.encode() for token in pre_tokens])
         encoded = Slices(np.uint32)
         encoded.add(flat, counts)
-        per_piece = np.fromiter(map(len, split), np.int64, len(split))
-        ends = np.concatenate([[0], np.cumsum(counts[numbers])])[np.cumsum(per_piece)]
+        ends = np.concatenate([[0], np.cumsum(counts[numbers])])[stops]
         self.ids.add(encoded.take(numbers), np.diff(ends, prepend=0))
         in_space = np.fromiter((not key or key[-1].isspace() for key in new), bool, len(new))
         self.ends_in_space = np.concatenate([self.ends_in_space, in_space])

@@ -43,7 +43,12 @@ def leaves_of(text: str) -> list[str]:
 
 
 def token_counts(bpe: ByteBpe, texts: list[str]) -> list[int]:
-    return [int(bpe.ids.lengths[pieces].sum()) for pieces in bpe.numbers(texts)]
+    """How many tokens each text has."""
+    found = bpe.numbers(texts)
+    pieces = np.concatenate([np.zeros(0, np.int32), *found])
+    sums = np.concatenate([[0], np.cumsum(bpe.ids.lengths[pieces])])
+    stops = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+    return np.diff(sums[stops], prepend=0).tolist()
 
 
 class TokenTree:

@@ -55,6 +55,17 @@ def test_bpe_ids_stay_right_when_pieces_are_forgotten(monkeypatch):
         assert bpe.decode(ids) == text
 
 
+def test_new_words_take_one_pass_over_the_merges(monkeypatch):
+    path = vocabulary("byte_bpe_50k.json")
+    known, bpe, passes = Tokenizer.from_file(path), byte_bpe.ByteBpe(path), []
+    merge = bpe.merge
+    monkeypatch.setattr(bpe, "merge", lambda words: passes.append(len(words)) or merge(words))
+    texts = [" ".join(f"w{i}x" for i in range(n, n + 1000)) for n in range(0, 120_000, 1000)]
+    counts = token_trees.token_counts(bpe, texts)
+    assert counts == [len(e.ids) for e in known.encode_batch(texts, add_special_tokens=False)]
+    assert len(passes) == 1
+
+
 def test_records_hold_the_library_s_ids_in_key_order(spark, documents, scratch):
     path = vocabulary("word_bpe_49k.json")
     known = Tokenizer.from_file(path)
