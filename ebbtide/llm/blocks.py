@@ -7,7 +7,9 @@ A block holds a bounded amount of text, whatever the length of single rows.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +20,26 @@ BLOCK_BYTES = 4 << 20
 MAX_WORDS = 400_000
 
 
-class Numbering(dict):
+class Numbering(defaultdict):
     """Numbers distinct keys in order of first sight; `new` holds those not yet described."""
 
     def __init__(self) -> None:
         super().__init__()
         self.new: list = []
 
-    def __missing__(self, key):
-        number = self[key] = len(self)
-        self.new.append(key)
-        return number
-
     def numbers(self, keys: list) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, keys), np.int32, len(keys))
+        known = len(self)
+        self.default_factory = count(known).__next__
+        found = np.fromiter(map(self.__getitem__, keys), np.int32, len(keys))
+        # Keys keep the order in which they were added.
+        self.new += reversed([*islice(reversed(self), len(self) - known)])
+        return found
+
+    def keep(self, first: int) -> None:
+        """Forget all but the `first` keys, among which are most of the frequent ones."""
+        kept = [*islice(self, first)]
+        self.clear()
+        self.update(zip(kept, range(first), strict=False))
 
 
 def in_blocks(
@@ -79,9 +87,24 @@ class Slices:
         self.starts[number], self.lengths[number] = len(self.flat), len(values)
         self.flat = np.concatenate([self.flat, values.astype(self.flat.dtype)])
 
+    def keep(self, first: int) -> None:
+        """Forget all but the `first` sequences."""
+        flat = self.take(np.arange(first))
+        self.lengths = self.lengths[:first]
+        self.starts, self.flat = np.cumsum(self.lengths) - self.lengths, flat
+
     def take(self, numbers: np.ndarray) -> np.ndarray:
         return gather(self.flat, self.starts[numbers], self.lengths[numbers])
 
+    def take_each(self, groups: list[np.ndarray]) -> list[np.ndarray]:
+        """What `take` gives for each group of numbers."""
+        if not groups:
+            return []
+        numbers = np.concatenate(groups)
+        ends = np.append(0, np.cumsum(self.lengths[numbers]))[np.cumsum([len(g) for g in groups])]
+        flat = self.take(numbers)
+        return [flat[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
 
 def in_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Yield the rows of each group from batches that are sorted by number columns `keys`."""

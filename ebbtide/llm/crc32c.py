@@ -28,14 +28,31 @@ def _after_zeros(count: int) -> np.ndarray:
     return crc
 
 
+def _pair_tables() -> list[np.ndarray]:
+    """For each two bytes of a row: by their value, what they add to the row's checksum."""
+    tables, crc = [], np.arange(1 << 16, dtype=np.uint32)
+    for _ in range(WIDTH // 2):
+        for _ in range(2):
+            crc = TABLE[crc & 255] ^ crc >> 8
+        tables.append(crc)
+    return tables[::-1]
+
+
+def _shifted(crc: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """Checksums after more zero bytes, by a table from `_after_zeros`."""
+    return (shift[0][crc & 255] ^ shift[1][crc >> 8 & 255] ^ shift[2][crc >> 16 & 255]
+            ^ shift[3][crc >> 24])
+
+
 SHIFT = _after_zeros(WIDTH)
+PAIRS = _pair_tables()
 
 
 def crc32c(records: list[bytes]) -> np.ndarray:
     """The checksum of each record.
 
     Records are cut into rows of equal width, all rows are summed up together,
-    and the rows of each record are then joined in order.
+    and the rows of each record are then joined two by two.
     """
     lengths = np.fromiter(map(len, records), np.int64, len(records))
     rows = -(-lengths // WIDTH)
@@ -46,16 +63,20 @@ def crc32c(records: list[bytes]) -> np.ndarray:
         # Starting from all ones equals inverting the first four bytes.
         padded[end - length : min(end, end - length + 4)] ^= 255
     crc = np.zeros(len(padded) // WIDTH, np.uint32)
-    for column in np.ascontiguousarray(padded.reshape(-1, WIDTH).T):
-        crc = TABLE[(crc ^ column) & 255] ^ crc >> 8
+    columns = np.ascontiguousarray(padded.view("<u2").reshape(-1, WIDTH // 2).T)
+    for table, column in zip(PAIRS, columns, strict=True):
+        crc ^= table.take(column, mode="wrap")
+    shift = SHIFT
+    while rows.max(initial=0) > 1:
+        # Pairs are counted from a record's end, so its first row may stay alone.
+        pairs = (rows + 1) // 2
+        back = np.repeat(np.cumsum(pairs), pairs) - 1 - np.arange(pairs.sum())
+        right = np.repeat(ends, pairs) - 1 - 2 * back
+        left = np.where(right > np.repeat(ends - rows, pairs), crc[right - 1], 0)
+        crc = _shifted(left, shift) ^ crc[right]
+        rows, ends, shift = pairs, np.cumsum(pairs), _shifted(shift, shift)
     total = np.zeros(len(records), np.uint32)
-    order = np.argsort(-rows, kind="stable")
-    starts, left = (ends - rows)[order], rows[order]
-    for step in range(int(rows.max(initial=0))):
-        active = order[: np.searchsorted(-left, -step, "left")]
-        t = total[active]
-        total[active] = (SHIFT[0][t & 255] ^ SHIFT[1][t >> 8 & 255] ^ SHIFT[2][t >> 16 & 255]
-                         ^ SHIFT[3][t >> 24] ^ crc[starts[: len(active)] + step])
+    total[rows > 0] = crc
     # Shorter records leave a part of the ones unused.
     short = lengths < 4
     total[short] ^= np.uint32(0xFFFFFFFF) >> (8 * lengths[short]).astype(np.uint32)

@@ -40,7 +40,8 @@ class WordTokenizer:
     """Encodes texts with a tokenizers file that drops white space between words.
 
     Words between white space are independent of each other there, so each
-    different word is encoded once and looked up afterwards.
+    different word is encoded once and looked up afterwards.  So is each part
+    of a word, as many words differ only in their case or punctuation.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,17 +63,26 @@ class WordTokenizer:
         vocab = spec["model"]["vocab"]
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
-        self.forget()
+        self.words, self.ids = Numbering(), Slices(np.uint32)
+        # Part 0 is the space between words, which has no ids.
+        self.parts, self.part_ids = Numbering(), Slices(np.uint32)
+        self.parts.numbers([" "])
+        self.parts.new = []
+        self.part_ids.add(np.zeros(0), np.zeros(1, np.int64))
 
     def forget(self) -> None:
-        self.words = Numbering()
-        self.ids = Slices(np.uint32)
+        """Make room for new words and parts, once there are too many."""
+        for known, ids in ((self.words, self.ids), (self.parts, self.part_ids)):
+            if len(known) > MAX_WORDS:
+                known.keep(MAX_WORDS // 4 + 1)
+                ids.keep(MAX_WORDS // 4 + 1)
 
     def normalize(self, words: list[str]) -> str:
         """The normalized words with a space between them and none inside."""
-        text = self.tokenizer.normalizer.normalize_str("\n".join(words))
-        if text.count(" ") == len(words) - 1:
-            return text
+        # A character that is no white space is passed over faster.
+        text = self.tokenizer.normalizer.normalize_str("\0".join(words))
+        if text.count("\0") == len(words) - 1 and " " not in text:
+            return text.replace("\0", " ")
         parts = map(self.tokenizer.normalizer.normalize_str, words)
         return " ".join(part.replace(" ", "\t") for part in parts)
 
@@ -91,15 +101,12 @@ class WordTokenizer:
         if not (new := self.words.new):
             return
         words = b"\n".join(new).decode().split("\n")
-        parts = Numbering()
-        parts.numbers([" "])
-        numbers = parts.numbers(self.pattern.findall(self.normalize(words)))
-        encoded = Slices(np.uint32)
-        encoded.add(np.zeros(0), np.zeros(1, np.int64))
-        encoded.add(*self.encode_parts(list(parts)[1:]))
-        ends = np.cumsum(encoded.lengths[numbers])
+        numbers = self.parts.numbers(self.pattern.findall(self.normalize(words)))
+        self.part_ids.add(*self.encode_parts(self.parts.new))
+        self.parts.new = []
+        ends = np.cumsum(self.part_ids.lengths[numbers])
         ends = np.append(ends[numbers == 0], ends[-1:] if len(ends) else 0)
-        self.ids.add(encoded.take(numbers), np.diff(ends, prepend=0))
+        self.ids.add(self.part_ids.take(numbers), np.diff(ends, prepend=0))
         for special in self.special:
             for i in [i for i, word in enumerate(words) if special in word]:
                 ids = self.tokenizer.encode(words[i], add_special_tokens=False).ids
@@ -108,11 +115,10 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each UTF-8 text."""
-        if len(self.words) > MAX_WORDS:
-            self.forget()
+        self.forget()
         numbers = [self.words.numbers(text.split()) for text in texts]
         self.describe()
-        return [self.ids.take(n) for n in numbers]
+        return self.ids.take_each(numbers)
 
 
 @cache

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ebbtide.llm import byte_bpe, token_records, token_trees
+from ebbtide.llm.blocks import Numbering
 from ebbtide.llm.crc32c import crc32c
 
 TEXTS = [
     None, "", "   ", "a", "  a  b   c\n\n d \n e", "aaaa aaaaaaa", "don't we'll 'RE it''s",
     "foo<|endoftext|> Bar<|endoftext|>x", "日本語 のテキスト 🙂🙂", " lead", "trail  ", "a\tb \t c",
-    "x\x1c y \x1f z", "\x85 a\xa0b", "!!!! ---- ====", "ΣΑΣ İstanbul é", "word " * 3000, "x" * 50_000,
+    "x\x1c y \x1f z", "a\0b \0 c", "\x85 a\xa0b", "!!!! ---- ====", "ΣΑΣ İstanbul é", "word " * 3000, "x" * 50_000,
 ]
 
 
@@ -80,6 +81,33 @@ def test_records_hold_the_library_s_ids_in_key_order(spark, documents, scratch):
         start += len(ids)
 
 
+def test_parts_of_words_are_encoded_once_and_stay_right_when_forgotten(monkeypatch):
+    path = vocabulary("word_bpe_49k.json")
+    known, words, encoded = Tokenizer.from_file(path), token_records.WordTokenizer(path), []
+    encode = words.encode_parts
+    monkeypatch.setattr(words, "encode_parts", lambda parts: encoded.extend(parts) or encode(parts))
+
+    def check(text: str) -> None:
+        (ids,) = words.encode([text.encode()])
+        assert ids.tolist() == known.encode(text, add_special_tokens=False).ids
+
+    for text in ["one, two.", "One two, (one)", "TWO. one."]:
+        check(text)
+    assert encoded == ["one", ",", "two", ".", "(", ")"]
+    monkeypatch.setattr(token_records, "MAX_WORDS", 3)
+    for text in ["three four five", "six one, <|endoftext|> x", "two. Three", "one's six"]:
+        check(text)
+
+
+def test_numbers_go_on_after_known_keys():
+    words = Numbering()
+    words.update({"a": 0, "b": 1})
+    assert words.numbers(["c", "a", "d", "c"]).tolist() == [2, 0, 3, 2]
+    assert words.new == ["c", "d"]
+    words.keep(3)
+    assert words.numbers(["d", "c", "e"]).tolist() == [3, 2, 4]
+
+
 def test_damaged_records_are_noticed(spark, documents, scratch):
     token_records.write_token_records(documents, scratch, vocabulary("word_bpe_49k.json"), 1)
     index = token_records.read_index(spark, scratch).withColumn("offset", F.col("offset") + 1)
@@ -90,6 +118,12 @@ def test_damaged_records_are_noticed(spark, documents, scratch):
 def test_crc32c_is_the_standard_one():
     assert crc32c([b"123456789", b"\0" * 32]).tolist() == [0xE3069283, 0x8A9136AA]
     assert crc32c([b"", b"a", b"abc"]).tolist() == [0, 0xC1D04330, 0x364B3FB7]
+    records = [bytes(i * n % 251 for i in range(n)) for n in (0, 63, 64, 65, 129, 320, 1000)]
+    for record, found in zip(records, crc32c(records).tolist(), strict=True):
+        crc = 0xFFFFFFFF
+        for bit in (byte >> i & 1 for byte in record for i in range(8)):
+            crc = crc >> 1 ^ (0x82F63B78 if (crc ^ bit) & 1 else 0)
+        assert found == crc ^ 0xFFFFFFFF
 
 
 def test_edited_trees_count_like_a_new_encoding(spark):
