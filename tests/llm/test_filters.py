@@ -97,6 +97,24 @@ def test_gibberish_is_rejected_at_any_length_and_in_rare_languages(spark):
     assert {r["doc_id"] for r in found.where("not kept").collect()} == {1000, 1001}
 
 
+def test_words_are_judged_by_sequences_of_more_than_four_characters(spark, monkeypatch):
+    draw = random.Random(14)
+    syllables = [a + "a" for a in "bdfgklmnpt"]
+    # Any two syllables in a row are usual, but not which ones come next.
+    usual = ["".join(draw.choices(syllables, k=8)) for _ in range(600)]
+    rows = [(i, " ".join(draw.choices(usual, k=150)), "en") for i in range(300)]
+    rows += [(1000 + i, " ".join("".join(draw.choices(syllables, k=8)) for _ in range(150)), "en") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = []
+    # Whether tasks know the sequences or not, they count the same.
+    for frequent in (quality_rules.FREQUENT, 3000):
+        monkeypatch.setattr(quality_rules, "FREQUENT", frequent)
+        judged = quality_rules.judge_texts(df).collect()
+        found.append({r["doc_id"]: r["perplexity"] for r in judged})
+        assert {r["doc_id"] for r in judged if not r["kept"]} == set(range(1000, 1005))
+    assert np.allclose([found[0][i] for i in found[0]], [found[1][i] for i in found[0]])
+
+
 def test_globs_match_whole_urls_over_many_words():
     filler = [f"*.site{i}.example**" for i in range(40)]
     globs = [*filler, "*.com/**", "*casino**", "*.a.com/x**"]
