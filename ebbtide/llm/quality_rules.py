@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbtide.llm.blocks import MAX_WORDS, Numbering, Slices, in_blocks, texts_of
-from ebbtide.session import work_dir
+from ebbtide.llm.blocks import Numbering, Slices, in_blocks, texts_of
+from ebbtide.session import setting, work_dir
 
 ORDER = 4
 LONG_ORDER = 8
@@ -54,7 +54,11 @@ BAND_WIDTH = 8.0
 MIN_DEVIATION = 0.004
 # A language with fewer different texts has no band of its own.
 MIN_TEXTS = 100
-WORDS_AT_ONCE = 50_000
+# These bound the memory of a task, as several share an executor: how many new words are
+# described at once, how many it knows before it forgets them, and how many rows it is sent at once.
+WORDS_AT_ONCE = 20_000
+MAX_WORDS = 200_000
+ROWS_AT_ONCE = 1000
 # Near copies count at most like this share of all texts in the language models.
 COMMON_SHARE = 1e-4
 # The weight of a usual text, in whole numbers so that sums don't depend on their order.
@@ -256,8 +260,6 @@ class WordFacts(HashedWords):
         self, characters: KneserNey, borders: KneserNey, frequent: tuple[np.ndarray, np.ndarray]
     ) -> None:
         self.characters, self.border_model, self.frequent = characters, borders, frequent
-        # The surprise of each border, once it has been met.
-        self.across = np.full(1 << BITS * ORDER, np.nan, np.float32)
         super().__init__()
 
     def forget(self) -> None:
@@ -287,10 +289,7 @@ class WordFacts(HashedWords):
     def log_perplexities(self, texts: list[np.ndarray]) -> list[tuple[float, float]]:
         """The mean surprise inside words and at the borders of each text, 0 where there are none."""
         borders = [self.borders(words) for words in texts]
-        together = np.concatenate(borders)
-        new = np.unique(together[np.isnan(self.across[together])])
-        self.across[new] = self.border_model.surprise(new)
-        surprise = self.across[together]
+        surprise = self.border_model.surprise(np.concatenate(borders)).astype(np.float32)
         stops, found = np.cumsum([len(b) for b in borders]), []
         for words, border, stop in zip(texts, borders, stops, strict=True):
             inside, length = self.facts[words, :2].sum(0)
@@ -327,6 +326,14 @@ def language_code(language: str | None) -> str:
     return code if code.isascii() and code.isalpha() else ""
 
 
+def write_in_small_batches(df: DataFrame, folder: str) -> None:
+    """Write what tasks make of texts, and send them no more than `ROWS_AT_ONCE` texts at a time."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = int(df.sparkSession.conf.get(key))
+    with setting(df.sparkSession, key, str(min(rows, ROWS_AT_ONCE) if rows > 0 else ROWS_AT_ONCE)):
+        df.write.parquet(folder)
+
+
 def common_texts(df: DataFrame, text: str) -> dict[int, int]:
     """What a text weighs whose near copies hold more than a small share of all texts.
 
@@ -341,9 +348,9 @@ def common_texts(df: DataFrame, text: str) -> dict[int, int]:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["likeness"])
 
     folder = work_dir(df.sparkSession, "likeness")
-    df.select(text).mapInArrow(describe, "likeness long").groupBy("likeness").agg(
+    write_in_small_batches(df.select(text).mapInArrow(describe, "likeness long").groupBy("likeness").agg(
         F.count("*").alias("texts")
-    ).write.parquet(folder)
+    ), folder)
     groups = df.sparkSession.read.parquet(folder)
     usual = max(1, int((groups.agg(F.sum("texts")).first()[0] or 0) * COMMON_SHARE))
     return {row["likeness"]: max(1, FULL_WEIGHT * usual // row["texts"])
@@ -461,7 +468,7 @@ def fit_band(spreads: list) -> Band:
 def count_models(df: DataFrame, text: str) -> tuple[KneserNey, KneserNey, LongSequences]:
     """Count the models of characters inside words and at word borders over all texts."""
     folder = work_dir(df.sparkSession, "sequences")
-    count_sequences(df, text).write.parquet(folder)
+    write_in_small_batches(count_sequences(df, text), folder)
     counted = df.sparkSession.read.parquet(folder)
     # At most 2^24 rows of each kind.
     short = counted.groupBy("border", F.col("hash").bitwiseAND(SHORT).alias("hash")).agg(
@@ -572,7 +579,9 @@ def with_measures(
             )
 
     folder = work_dir(df.sparkSession, "quality")
-    df.mapInArrow(rules, schema).withColumn("quality_row", F.monotonically_increasing_id()).write.parquet(folder)
+    write_in_small_batches(
+        df.mapInArrow(rules, schema).withColumn("quality_row", F.monotonically_increasing_id()), folder
+    )
     return with_rare_gains(df.sparkSession.read.parquet(folder), longer.gains)
 
 

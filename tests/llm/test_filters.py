@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -115,6 +116,21 @@ def test_words_are_judged_by_sequences_of_more_than_four_characters(spark, monke
     assert np.allclose([found[0][i] for i in found[0]], [found[1][i] for i in found[0]])
 
 
+def test_a_task_that_meets_many_different_words_needs_little_memory():
+    draw = random.Random(15)
+    empty = quality_rules.KneserNey(np.array([quality_rules.WORD_END]), np.array([1]))
+    tracemalloc.start()
+    try:
+        facts = quality_rules.WordFacts(empty, empty, (np.array([-1]), np.array([0], np.int32)))
+        for _ in range(8):
+            text = " ".join(f"{draw.getrandbits(40):x}" for _ in range(60_000)).encode()
+            facts.log_perplexities(facts.numbers([text]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 << 20
+
+
 def test_globs_match_whole_urls_over_many_words():
     filler = [f"*.site{i}.example**" for i in range(40)]
     globs = [*filler, "*.com/**", "*casino**", "*.a.com/x**"]
